@@ -115,8 +115,16 @@ ANALYSED_COLUMNS = [*ana.ROUTE_KEY, "quarter_label", "seats", "pred", "std", "is
                     "competition_level", "market_size"]
 
 
+def classify_runs(runs: DataFrame, panel: DataFrame) -> DataFrame:
+    """Backtest rows of forecast runs stacked on the seat history, folded and classified."""
+    history = panel.select(*SERIES, "qidx", "seats")
+    folded = ana.undirected_mean(ana.union_history(backtest_rows(runs), history))
+    return ana.classify_routes(folded).select(*ANALYSED_COLUMNS)
+
+
 def analysed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.classify_routes(_folded(spark, data_dir)).select(*ANALYSED_COLUMNS)
+    p = Prepared(spark, data_dir)
+    return classify_runs(p.tables.forecast_runs, p.panel)
 
 
 def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
