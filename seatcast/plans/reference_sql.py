@@ -30,22 +30,31 @@ def _good_rows(table: str) -> str:
 
 _PARTS = ("ql AS quarter_label, CAST(substr(ql, 4, 4) AS INTEGER) AS year, CAST(substr(ql, 2, 1) AS INTEGER) AS quarter, "
           "CAST(substr(ql, 4, 4) AS INTEGER) * 4 + CAST(substr(ql, 2, 1) AS INTEGER) AS qidx")
-_LATEST = "QUALIFY row_number() OVER (PARTITION BY ql, carrier, orig, dest ORDER BY loaded_at DESC NULLS LAST, batch_id DESC) = 1"
+
+
+def _latest(values: str) -> str:
+    """Latest load wins, then the larger batch id; equal keys within one batch keep the largest values."""
+    order = ", ".join(f"{v.strip()} DESC NULLS LAST" for v in values.split(","))
+    return ("QUALIFY row_number() OVER (PARTITION BY ql, carrier, orig, dest "
+            f"ORDER BY loaded_at DESC NULLS LAST, batch_id DESC, {order}) = 1")
+
+
+
 _MILES = f"CASE WHEN regexp_matches(trim(replace(miles, ',', '')), {NUMBER}) THEN CAST(trim(replace(miles, ',', '')) AS DOUBLE) END"
 
 CURRENT_TABLES = f"""
 perf_cur AS (
   SELECT {_PARTS}, carrier, orig, dest, {_MILES} AS miles, {MEASURES}, batch_id
   FROM ({_good_rows('perf_reports')}) r
-  {_LATEST}),
+  {_latest("miles, " + MEASURES)}),
 sched_cur AS (
   SELECT {_PARTS}, carrier, orig, dest, flights, seats, asms, batch_id
   FROM ({_good_rows('sched_history')}) r
-  {_LATEST}),
+  {_latest("flights, seats, asms")}),
 fwd_cur AS (
   SELECT {_PARTS}, carrier, orig, dest, flights, seats, asms, batch_id
   FROM ({_good_rows('sched_forward')}) r
-  {_LATEST}),
+  {_latest("flights, seats, asms")}),
 last_q AS (SELECT max(qidx) AS t FROM perf_cur)"""
 
 PANEL = CURRENT_TABLES + """,
@@ -216,9 +225,11 @@ SELECT CAST(qidx AS INTEGER) AS qidx, """ + label_of("qidx") + """ AS quarter_la
 FROM keys GROUP BY qidx"""),
     "forward_schedule_changes": """
 WITH v AS (
-  SELECT DISTINCT CAST(substr(f.quarter_label, 4, 4) AS INTEGER) * 4 + CAST(substr(f.quarter_label, 2, 1) AS INTEGER) AS qidx,
+  SELECT CAST(substr(f.quarter_label, 4, 4) AS INTEGER) * 4 + CAST(substr(f.quarter_label, 2, 1) AS INTEGER) AS qidx,
          f.carrier, f.orig, f.dest, f.batch_id, b.loaded_at, f.seats
-  FROM sched_forward f LEFT JOIN report_batches b ON f.batch_id = b.batch_id),
+  FROM sched_forward f LEFT JOIN report_batches b ON f.batch_id = b.batch_id
+  QUALIFY row_number() OVER (PARTITION BY f.quarter_label, f.carrier, f.orig, f.dest, f.batch_id
+                             ORDER BY f.flights DESC NULLS LAST, f.seats DESC NULLS LAST, f.asms DESC NULLS LAST) = 1),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY qidx, carrier, orig, dest ORDER BY loaded_at, batch_id) AS rf,
          row_number() OVER (PARTITION BY qidx, carrier, orig, dest ORDER BY loaded_at DESC, batch_id DESC) AS rl

@@ -133,13 +133,18 @@ def write_current(current: DataFrame, path: str, partition_col: str = "year") ->
 
 
 def forward_schedule_changes(fwd: DataFrame, batches: DataFrame) -> DataFrame:
-    """First and latest scheduled seats of each series and future quarter across files."""
+    """First and latest scheduled seats of each series and future quarter across files.
+
+    Each file contributes one version per key, chosen by the same rule as
+    ``load_forward_schedule`` (so the latest version equals the current table).
+    """
     good, _ = _prepare(fwd, batches)
-    versions = good.select(*ROW_KEY, "loaded_at", "batch_id", "seats").distinct()
-    agg = versions.groupBy(*ROW_KEY).agg(
+    per_file = good.groupBy(*ROW_KEY, "loaded_at", "batch_id").agg(
+        F.max(F.struct(*SCHEDULE_MEASURES)).alias("_v")).select(*ROW_KEY, "loaded_at", "batch_id", "_v.seats")
+    agg = per_file.groupBy(*ROW_KEY).agg(
         F.min(F.struct("loaded_at", "batch_id", "seats")).alias("first"),
         F.max(F.struct("loaded_at", "batch_id", "seats")).alias("latest"),
-        F.countDistinct("batch_id").alias("n_versions"))
+        F.count(F.lit(1)).alias("n_versions"))
     first, latest = F.col("first.seats"), F.col("latest.seats")
     return agg.select(
         "qidx", *SERIES, first.alias("first_seats"), latest.alias("latest_seats"),
