@@ -8,6 +8,7 @@ one-row-per-trial cut table is broadcast back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,8 +95,13 @@ def size_class(rows: DataFrame, approximate: bool = False) -> DataFrame:
 
 
 def classify_routes(folded: DataFrame, approximate: bool = False) -> DataFrame:
-    """Competitors, competition level, size class and quarter label on each folded route row."""
-    out = size_class(competition_class(route_competitors(folded), approximate), approximate)
+    """Competitors, competition level, size class and quarter label on each folded route row.
+
+    The folded rows feed two quantile passes and the labelling, so they are
+    persisted (memory and disk) rather than recomputed for each.
+    """
+    rows = route_competitors(folded).persist(StorageLevel.MEMORY_AND_DISK)
+    out = size_class(competition_class(rows, approximate), approximate)
     return out.withColumn("quarter_label", quarters.qidx_label("qidx"))
 
 

@@ -1,14 +1,17 @@
 """Shared preparation for jobs that read one data folder.
 
 ``Prepared`` builds each derived table lazily, once per job: the current report
-tables, the market panel, the window boundaries and the sample tables.  Nothing
-is cached in memory; Spark plans each job as one lazy graph.
+tables, the market panel, the window boundaries and the sample tables.  The
+current tables and the panel feed several actions in one job (fitted
+statistics, samples, reports), so they are persisted in memory and on disk; a
+lost block is recomputed from its lineage.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +29,15 @@ class Prepared:
 
     @cached_property
     def perf(self) -> reports.Loaded:
-        return reports.load_performance(self.tables.perf_reports, self.tables.report_batches)
+        return _persisted(reports.load_performance(self.tables.perf_reports, self.tables.report_batches))
 
     @cached_property
     def sched(self) -> reports.Loaded:
-        return reports.load_schedule_history(self.tables.sched_history, self.tables.report_batches)
+        return _persisted(reports.load_schedule_history(self.tables.sched_history, self.tables.report_batches))
 
     @cached_property
     def forward(self) -> reports.Loaded:
-        return reports.load_forward_schedule(self.tables.sched_forward, self.tables.report_batches)
+        return _persisted(reports.load_forward_schedule(self.tables.sched_forward, self.tables.report_batches))
 
     @property
     def perf_current(self) -> DataFrame:
@@ -54,7 +57,7 @@ class Prepared:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel_ops.market_features(self.joined)
+        return panel_ops.market_features(self.joined).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def last(self) -> int:
@@ -86,3 +89,7 @@ class Prepared:
     def forecast_windows(self, extra_arrays: dict[str, str] | None = None) -> DataFrame:
         return win.forecast_windows(self.panel, self.history, self.targets, self.forward_current, self.bounds,
                                     self.settings, extra_arrays=extra_arrays)
+
+
+def _persisted(loaded: reports.Loaded) -> reports.Loaded:
+    return reports.Loaded(loaded.current.persist(StorageLevel.MEMORY_AND_DISK), loaded.quarantined)

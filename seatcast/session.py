@@ -74,7 +74,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_ROW_COUNTS: dict[tuple[int, int], int] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; larger tables shuffle."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Hint a broadcast only after checking the row count; larger tables shuffle.
+
+    The count of a given plan is remembered for the session, so a dimension used
+    by several joins is counted once.
+    """
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
