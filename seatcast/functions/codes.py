@@ -43,3 +43,11 @@ def normalize_request(col: Column | str) -> Column:
     """Collapse white-space runs to one space, trim the ends and upper-case."""
     collapsed = F.regexp_replace(_c(col), BLANK_RUN, " ")
     return F.upper(F.regexp_replace(collapsed, r"^ | $", ""))
+
+
+def pad_array(arr: Column | str, length: int | Column, fill: float | int) -> Column:
+    """Right-pad an array to ``length`` with ``fill``; longer arrays are kept whole."""
+    a = _c(arr)
+    n = length if isinstance(length, Column) else F.lit(length)
+    missing = F.greatest(n - F.size(a), F.lit(0))
+    return F.concat(a, F.array_repeat(F.lit(fill), missing))

@@ -91,7 +91,10 @@ class SeatForecaster:
         if self.spread is not None:
             out = self.spread.transform(mf.spread_vector(out, self.settings))
             variance = F.least(F.exp("log_variance"), F.lit(MAX_VARIANCE))
-            out = out.withColumn("std", F.lit(self.spread_scale) * F.col("pred") * F.sqrt(variance))
+            # The spread scales with the prediction, floored at one seat so it stays positive
+            # for a route whose known seats are 0.
+            size = F.greatest(F.col("pred"), F.lit(1.0))
+            out = out.withColumn("std", F.lit(self.spread_scale) * size * F.sqrt(variance))
         else:
             out = out.withColumn("std", F.lit(None).cast("double"))
         target_q = F.col("anchor_qidx") + self.settings.skip + F.col("horizon")

@@ -97,11 +97,10 @@ def in_sample_errors(scored: DataFrame) -> DataFrame:
 
 
 def evaluate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample error table of the calibrated forecaster over its own training windows."""
+    """Error table of the calibrated forecaster over every training window, per horizon."""
     p = Prepared(spark, data_dir)
-    windows = model_windows(p)
-    model = fm.fit_gaussian(windows, p.settings)
-    return in_sample_errors(model.predict(windows))
+    model = fm.fit_gaussian(model_windows(p), p.settings)
+    return in_sample_errors(model.predict(p.training_windows()))
 
 
 def save_state(state: preparation.FittedState, path: str) -> None:
@@ -119,10 +118,9 @@ def train(p: Prepared, out_dir: str) -> DataFrame:
     wide = preparation.wide_panel(p)
     state = preparation.fit_state(p, wide)
     save_state(state, f"{out_dir}/state")
-    windows = model_windows(p)
-    model = fm.fit_gaussian(windows, p.settings)
+    model = fm.fit_gaussian(model_windows(p), p.settings)
     model.save(f"{out_dir}/model")
-    errors = in_sample_errors(model.predict(windows))
+    errors = in_sample_errors(model.predict(p.training_windows()))
     errors.write.mode("errorifexists").parquet(f"{out_dir}/in_sample_errors")
     return p.spark.read.parquet(f"{out_dir}/in_sample_errors")
 

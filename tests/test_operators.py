@@ -10,6 +10,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seatcast.functions import codes, quarters
@@ -304,3 +305,12 @@ def test_segment_pivot_averages_over_quarters(spark):
         seg = seg.withColumn(m, F.lit(None).cast("double"))
     rows = {r["metric"]: r for r in ana.segment_pivot(seg).collect()}
     assert rows["mae"]["few_tiny"] == 15.0 and rows["mae"]["high_super"] is None
+
+
+def test_pad_array_to_longest(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), ([1.0, 2.0, 3.0],), ([],)], "a array<double>")
+    longest = F.max(F.size("a")).over(Window.partitionBy())
+    got = [r[0] for r in df.select(codes.pad_array("a", longest, 0.0)).collect()]
+    assert sorted(got) == sorted([[1.0, 2.0, 0.0], [1.0, 2.0, 3.0], [0.0, 0.0, 0.0]])
+    ints = spark.createDataFrame([([4, 5],)], "a array<int>")
+    assert ints.select(codes.pad_array("a", 4, -1)).first()[0] == [4, 5, -1, -1]
