@@ -13,19 +13,52 @@ from seatcast.sources.tables import ReportTables
 from seatcast.session import work_dir
 
 
-def load_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current performance table: latest version per quarter and series, bad rows quarantined."""
-    return Prepared(spark, data_dir).perf_current
+def _stored(spark: SparkSession, current: DataFrame, out_dir: str) -> DataFrame:
+    reports.write_current(current, out_dir)
+    return spark.read.parquet(out_dir).select(*current.columns)
 
 
-def load_schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current schedule history: latest version per quarter and series."""
-    return Prepared(spark, data_dir).sched_current
+def load_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current performance table, latest version per quarter and series, stored by year and read back.
+
+    Bad rows are set aside (``quarantined_rows``); later reads of the stored table
+    prune years and columns.
+    """
+    current = Prepared(spark, data_dir).perf_current
+    return _stored(spark, current, out_dir or work_dir(spark, "performance"))
+
+
+def load_schedule_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current schedule history, latest version per quarter and series, stored by year and read back."""
+    current = Prepared(spark, data_dir).sched_current
+    return _stored(spark, current, out_dir or work_dir(spark, "schedule"))
 
 
-def load_forward_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward schedule after merging every file in load order."""
-    return Prepared(spark, data_dir).forward_current
+def load_forward_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the forward files one by one, in load order, into a stored table keyed by quarter and series.
+
+    Each merge writes a new version of the stored table (nothing is overwritten);
+    the last version is returned.  A single aggregation over all files gives the
+    same table (``sources.reports.load_forward_schedule``).
+    """
+    t = ReportTables(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "forward")
+    loads = t.report_batches.select("batch_id", "loaded_at")
+    files = t.sched_forward.select("batch_id").distinct().join(F.broadcast(loads), "batch_id", "left") \
+        .orderBy(F.col("loaded_at").asc_nulls_first(), "batch_id").select("batch_id").collect()
+    stored = None
+    for version, row in enumerate(files):
+        file_rows = t.sched_forward.filter(F.col("batch_id") == row["batch_id"])
+        if stored is None:
+            merged = reports.load_forward_schedule(file_rows, t.report_batches).current
+        else:
+            merged = reports.merge_forward_file(stored, file_rows, t.report_batches).current
+        path = f"{out_dir}/version={version}"
+        merged.write.mode("errorifexists").parquet(path)
+        stored = spark.read.parquet(path)
+    if stored is None:
+        return reports.load_forward_schedule(t.sched_forward.limit(0), t.report_batches).current
+    return stored
 
 
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
