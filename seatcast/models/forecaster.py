@@ -101,6 +101,21 @@ class SeatForecaster:
         return out.select(*KEYS, "horizon", target_q.cast("int").alias("target_qidx"),
                           F.col("target").alias("seats"), "pred", "std")
 
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """The fitted parameters as a table: model, horizon, feature and value.
+
+        Mean coefficients act on log seat ratios and spread coefficients on the log
+        variance; the spread's calibration factor is the row with feature ``scale``.
+        The table has a few rows per horizon, whatever the data size.
+        """
+        rows = [("mean", h, f, float(v))
+                for (h, f), v in zip(mf.vector_slots(self.settings), self.mean.coefficients.toArray())]
+        if self.spread is not None:
+            rows += [("spread", h, f, float(v))
+                     for (h, f), v in zip(mf.spread_vector_slots(self.settings), self.spread.coefficients.toArray())]
+            rows.append(("spread", None, "scale", float(self.spread_scale)))
+        return spark.createDataFrame(rows, "model string, horizon int, feature string, value double")
+
     def save(self, path: str) -> None:
         self.mean.save(f"{path}/mean")
         if self.spread is not None:

@@ -81,6 +81,12 @@ def fit_gaussian_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(p.backtest_windows()).select(*SCORE_COLUMNS, "std")
 
 
+def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the calibrated forecaster per horizon and feature, and its spread scale, for audit."""
+    p = Prepared(spark, data_dir)
+    return fm.fit_gaussian(model_windows(p), p.settings).coefficients(spark)
+
+
 def ensemble_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of five seeded point fits on the backtest windows."""
     p = Prepared(spark, data_dir)

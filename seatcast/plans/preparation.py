@@ -170,9 +170,11 @@ class FittedState:
 
 def fit_state(p: Prepared, wide: DataFrame) -> FittedState:
     train = p.training_rows(wide)
+    # The vocabulary is sorted and stored once; the category profile reads the stored codes.
+    vocabulary = feat.fit_vocabulary(p.perf_current)
     return FittedState(
-        vocabulary=feat.fit_vocabulary(p.perf_current),
-        categories=feat.category_profile(feat.fit_vocabulary(p.perf_current), train),
+        vocabulary=vocabulary,
+        categories=feat.category_profile(vocabulary, train),
         scaler=feat.fit_standard_scaler(train, NUMERIC_FEATURES),
         time_scaler=feat.fit_time_scaler(panel_ops.time_offsets(train)))
 

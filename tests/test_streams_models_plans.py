@@ -155,3 +155,32 @@ def test_stored_current_table_prunes_years_and_columns(spark, small_dir, tmp_pat
 def test_market_window_is_partitioned(spark, small_dir):
     plan = _plan(Prepared(spark, small_dir).panel)
     assert "SinglePartition" not in plan
+
+
+def test_coefficients_reproduce_predictions(spark):
+    from seatcast.models import features as mf
+    settings = win.WindowSettings(start_year=2000)
+    b = win.Boundaries(last=9999, train_end=9999, forecast_start=0, backtest_start=0)
+    windows = win.training_windows(_planted(spark, n_series=20, n_quarters=25), b, settings)
+    model = fm.fit_gaussian(windows, settings)
+    table = model.coefficients(spark).collect()
+    mean = {(r["horizon"], r["feature"]): r["value"] for r in table if r["model"] == "mean"}
+    assert len(mean) == settings.horizon * (1 + len(mf.FEATURES))
+    assert [r["value"] for r in table if r["feature"] == "scale"] == [model.spread_scale]
+    key = ["carrier", "orig", "dest", "anchor_qidx", "horizon"]
+    rows = {tuple(r[k] for k in key): r for r in mf.horizon_rows(windows, settings).collect()}
+    for r in model.predict(windows).collect():
+        x = rows[tuple(r[k] for k in key)]
+        ratio = mean[(r["horizon"], "intercept")] + sum(mean[(r["horizon"], f)] * x[f] for f in mf.FEATURES)
+        assert math.isclose(r["pred"], x["base"] * math.exp(ratio), rel_tol=1e-9)
+
+
+def test_window_counts_equal_each_sample_table(spark, small_dir):
+    from seatcast.plans import samples
+    counts = {r["kind"]: r["n"] for r in samples.window_counts(spark, small_dir).collect()}
+    assert counts == {
+        "training": samples.training_windows(spark, small_dir).count(),
+        "contiguous": samples.contiguous_windows(spark, small_dir).count(),
+        "backtest": samples.backtest_windows(spark, small_dir).count(),
+        "forecast": samples.forecast_windows(spark, small_dir).count(),
+    }
