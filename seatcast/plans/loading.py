@@ -10,7 +10,7 @@ from seatcast.plans.context import Prepared
 from seatcast.sources import dimensions, reports, stores
 from seatcast.sources.schemas import SERIES
 from seatcast.sources.tables import ReportTables
-from seatcast.session import work_dir
+from seatcast.session import broadcast_if_small, cut_lineage, work_dir
 
 
 def _stored(spark: SparkSession, current: DataFrame, out_dir: str) -> DataFrame:
@@ -37,28 +37,39 @@ def load_schedule_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 def load_forward_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the forward files one by one, in load order, into a stored table keyed by quarter and series.
 
-    Each merge writes a new version of the stored table (nothing is overwritten);
-    the last version is returned.  A single aggregation over all files gives the
-    same table (``sources.reports.load_forward_schedule``).
+    The stored table is partitioned by quarter.  A forward file covers a few future
+    quarters, so each merge reads only the stored quarters that the file holds (a
+    semi-join on the partition column, pruned at run time) and replaces only those
+    partitions: a merge costs the size of the file and its quarters, not of the
+    table.  A single aggregation over all files gives the same table
+    (``sources.reports.load_forward_schedule``).
     """
     t = ReportTables(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "forward")
+    columns = reports.load_forward_schedule(t.sched_forward.limit(0), t.report_batches).current.columns
+    # One row per forward file: the load order is a list as long as the number of files.
     loads = t.report_batches.select("batch_id", "loaded_at")
-    files = t.sched_forward.select("batch_id").distinct().join(F.broadcast(loads), "batch_id", "left") \
+    files = t.sched_forward.select("batch_id").distinct().join(broadcast_if_small(loads), "batch_id", "left") \
         .orderBy(F.col("loaded_at").asc_nulls_first(), "batch_id").select("batch_id").collect()
-    stored = None
     for version, row in enumerate(files):
         file_rows = t.sched_forward.filter(F.col("batch_id") == row["batch_id"])
-        if stored is None:
-            merged = reports.load_forward_schedule(file_rows, t.report_batches).current
-        else:
-            merged = reports.merge_forward_file(stored, file_rows, t.report_batches).current
-        path = f"{out_dir}/version={version}"
-        merged.write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
-    if stored is None:
+        if version == 0:
+            first = reports.load_forward_schedule(file_rows, t.report_batches).current
+            first.write.mode("errorifexists").partitionBy("qidx").parquet(out_dir)
+            continue
+        quarters_held = broadcast_if_small(reports.file_quarters(file_rows, t.report_batches))
+        touched = _read_forward(spark, out_dir, columns).join(quarters_held, "qidx", "left_semi")
+        merged = cut_lineage(reports.merge_forward_file(touched, file_rows, t.report_batches).current)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("qidx").parquet(out_dir))
+    if not files:
         return reports.load_forward_schedule(t.sched_forward.limit(0), t.report_batches).current
-    return stored
+    return _read_forward(spark, out_dir, columns)
+
+
+def _read_forward(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(c).cast("int").alias(c) if c == "qidx" else F.col(c) for c in columns])
 
 
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,12 @@ def merge_forward_file(stored: DataFrame, file_rows: DataFrame, batches: DataFra
     return Loaded(merged.select("quarter_label", "qidx", *SERIES, *SCHEDULE_MEASURES, "batch_id"), bad)
 
 
+def file_quarters(file_rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The distinct quarters (``qidx``) of a file's good rows."""
+    good, _ = _prepare(file_rows, batches)
+    return good.select("qidx").distinct()
+
+
 def write_current(current: DataFrame, path: str, partition_col: str = "year") -> None:
     """Store a current table partitioned by year, replacing only the years it holds."""
     (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -314,3 +314,19 @@ def test_pad_array_to_longest(spark):
     assert sorted(got) == sorted([[1.0, 2.0, 0.0], [1.0, 2.0, 3.0], [0.0, 0.0, 0.0]])
     ints = spark.createDataFrame([([4, 5],)], "a array<int>")
     assert ints.select(codes.pad_array("a", 4, -1)).first()[0] == [4, 5, -1, -1]
+
+
+def test_forward_merge_reads_only_the_file_quarters(spark, tmp_path):
+    from seatcast.plans import loading
+    path = str(tmp_path / "forward")
+    # Made-up stored rows in three quarters; the incoming file holds one of them.
+    stored = spark.createDataFrame(
+        [(q, "AA", "BBB", "CCC") for q in (8093, 8094, 8095)], "qidx int, carrier string, orig string, dest string")
+    stored.write.partitionBy("qidx").parquet(path)
+    # As in the merge, the quarters come from one file of a larger table.
+    files = spark.createDataFrame([(8094, 11), (8095, 12)], "qidx int, batch_id bigint")
+    held = files.filter(F.col("batch_id") == 11).select("qidx").distinct()
+    touched = loading._read_forward(spark, path, stored.columns).join(F.broadcast(held), "qidx", "left_semi")
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
+    assert [r["qidx"] for r in touched.collect()] == [8094]
