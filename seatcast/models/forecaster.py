@@ -141,6 +141,17 @@ def fit_point(windows: DataFrame, settings: WindowSettings = WindowSettings(),
     return SeatForecaster(model, None, None, settings, fs)
 
 
+def fold_rows(windows: DataFrame, settings: WindowSettings = WindowSettings(), seed: int = SEED) -> DataFrame:
+    """Training rows with the cross-fitting fold of their series (a hash of the key and the seed)."""
+    return training_rows(windows, settings).withColumn(
+        "_fold", F.pmod(F.xxhash64(*SERIES, F.lit(seed)), F.lit(FOLDS)))
+
+
+def _is_cached(df: DataFrame) -> bool:
+    level = df.storageLevel
+    return level.useMemory or level.useDisk
+
+
 def fit_gaussian(windows: DataFrame, settings: WindowSettings = WindowSettings(),
                  fs: ForecastSettings = ForecastSettings()) -> SeatForecaster:
     """Mean and calibrated, input-dependent spread.
@@ -152,8 +163,12 @@ def fit_gaussian(windows: DataFrame, settings: WindowSettings = WindowSettings()
     ``pred +/- 1.96 std`` over all folds to ``coverage``.  The final mean is
     fitted on every window.
     """
-    rows = training_rows(windows, settings).withColumn(
-        "_fold", F.pmod(F.xxhash64(*SERIES, F.lit(fs.seed)), F.lit(FOLDS))).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = fold_rows(windows, settings, fs.seed)
+    # A caller fitting several settings on the same rows (a grid search) caches them once;
+    # the cache is released here only if this fit made it.
+    owned = not _is_cached(rows)
+    if owned:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     resid = None
     for k in range(FOLDS):
         other = _linear(fs).fit(rows.filter(F.col("_fold") != k))
@@ -168,7 +183,8 @@ def fit_gaussian(windows: DataFrame, settings: WindowSettings = WindowSettings()
     q = calib.agg(F.percentile_approx(z, fs.coverage, 10_000)).collect()[0][0]
     scale = float(q) / Z95 if q else 1.0
     mean = _linear(fs).fit(rows)
-    rows.unpersist()
+    if owned:
+        rows.unpersist()
     return SeatForecaster(mean, spread, scale, settings, fs)
 
 

@@ -7,10 +7,12 @@ backtest scores never see their own targets.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import time
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -260,19 +262,31 @@ def loss_curve(spark: SparkSession, data_dir: str, block: int = LOSS_BLOCK) -> D
     return blocks.filter(F.col("steps") == block)
 
 
-# Candidate settings laid over the base settings, one trial per combination.
+# Candidate settings laid over the base settings, one trial per combination, and
+# how many trials are fitted at the same time.
 GRID = {"reg_param": [1e-4, 1e-2], "coverage": [0.9, 0.95]}
+GRID_PARALLELISM = 4
 
 
-def grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
-    """Fit and backtest every combination of candidate settings; keep each trial's accuracy per horizon."""
+def grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
+                parallelism: int = GRID_PARALLELISM) -> DataFrame:
+    """Fit and backtest every combination of candidate settings; keep each trial's accuracy per horizon.
+
+    Trials are independent, so up to ``parallelism`` of them are submitted at once
+    from driver threads (as Spark ML's tuners do); each trial's jobs are distributed
+    as usual, and the small jobs of one trial overlap with another's.
+    """
     p = Prepared(spark, data_dir)
     grid = grid or GRID
     windows = model_windows(p).persist(StorageLevel.MEMORY_AND_DISK)
     backtests = p.backtest_windows().persist(StorageLevel.MEMORY_AND_DISK)
     names = sorted(grid)
-    results = None
-    for trial, values in enumerate(itertools.product(*[grid[n] for n in names]), start=1):
+    trials = list(enumerate(itertools.product(*[grid[n] for n in names]), start=1))
+    # Every trial fits on the same fold rows (the seed is not searched); they are cached once for all.
+    shared = fm.fold_rows(windows, p.settings, fm.ForecastSettings().seed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(item: tuple[int, tuple]) -> DataFrame:
+        trial, values = item
         settings = fm.ForecastSettings(**dict(zip(names, values)))
         model = fm.fit_gaussian(windows, p.settings, settings)
         scored = _latest_by_quarter(model.predict(backtests))
@@ -282,8 +296,13 @@ def grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None) ->
             .withColumn("settings", F.lit(str(settings.as_dict())))
         errors = errors.persist(StorageLevel.MEMORY_AND_DISK)
         errors.count()
-        results = errors if results is None else results.unionByName(errors)
+        return errors
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(trials)))) as pool:
+        parts = list(pool.map(inheritable_thread_target(spark)(run), trials))
+    shared.unpersist()
     windows.unpersist()
     backtests.unpersist()
+    results = functools.reduce(DataFrame.unionByName, parts)
     return results.select("trial", "settings", "horizon", "n", "mae", "rmse", "mape", "mean_std",
                           *[f"band_{b}" for b in fc.BANDS])

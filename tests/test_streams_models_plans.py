@@ -184,3 +184,23 @@ def test_window_counts_equal_each_sample_table(spark, small_dir):
         "backtest": samples.backtest_windows(spark, small_dir).count(),
         "forecast": samples.forecast_windows(spark, small_dir).count(),
     }
+
+
+def test_grid_trials_in_parallel_equal_one_at_a_time(spark, small_dir):
+    from seatcast.plans import modelling
+    grid = {"reg_param": [1e-4, 1e-1], "coverage": [0.9]}
+    key = ["trial", "horizon"]
+
+    def table(parallelism):
+        out = modelling.grid_search(spark, small_dir, grid, parallelism=parallelism)
+        return {tuple(r[k] for k in key): r.asDict() for r in out.collect()}
+
+    together, alone = table(2), table(1)
+    assert together.keys() == alone.keys()
+    assert {k[0] for k in together} == {1, 2}
+    for k, row in together.items():
+        for col, value in row.items():
+            if isinstance(value, float):
+                assert math.isclose(value, alone[k][col], rel_tol=1e-9, abs_tol=1e-12), (k, col)
+            else:
+                assert value == alone[k][col], (k, col)
