@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatcast.operators import analysis as ana
 from seatcast.operators import forecasts as fc
 from seatcast.plans.context import Prepared
-from seatcast.session import work_dir
+from seatcast.session import broadcast_if_small, work_dir
 from seatcast.sources import stores
 from seatcast.sources.schemas import SERIES
 from seatcast.sources.tables import ReportTables
@@ -142,7 +142,7 @@ def write_analysis(analysed: DataFrame, runs: DataFrame, out_dir: str, run_tag:
     stores.write_per_trial(stage, f"{out_dir}/analysed_rows", run_tag)
     stores.write_per_trial(ana.segment_errors(stage), f"{out_dir}/segment_errors", run_tag)
     trials = runs.filter(F.col("mode") == "backtest").select("run_id", "trial").distinct()
-    best = fc.best_routes(runs).join(F.broadcast(trials), "run_id")
+    best = fc.best_routes(runs).join(broadcast_if_small(trials), "run_id")
     stores.write_per_trial(best, f"{out_dir}/best_routes", run_tag)
 
 

@@ -191,7 +191,7 @@ def batch_reconciliation(batches: DataFrame, tables: dict[str, DataFrame]) -> Da
             .withColumn("kind", F.lit(kind))
         per_label = part if per_label is None else per_label.unionByName(part)
     b = batches.select("batch_id", "kind", "quarter_label", "declared_rows")
-    joined = per_label.join(F.broadcast(b.select("batch_id", "kind", F.col("quarter_label").alias("batch_label"))),
+    joined = per_label.join(broadcast_if_small(b.select("batch_id", "kind", F.col("quarter_label").alias("batch_label"))),
                             ["batch_id", "kind"], "inner")
     late = (F.col("row_label").isNotNull() & (F.col("row_label") != F.col("batch_label"))
             & (F.col("kind") != "forward_schedule"))

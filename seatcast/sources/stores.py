@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatcast.session import broadcast_if_small
+
 
 class SchemaMismatch(ValueError):
     """An incoming file's columns differ in name, order or type from the stored table."""
@@ -89,7 +91,7 @@ class ReportStore:
         rows = spark.read.schema(stored).parquet(self.files_path)
         retired = _try_read(spark, self.retired_path)
         if retired is not None:
-            rows = rows.join(F.broadcast(retired.select("batch_id").distinct()), "batch_id", "left_anti")
+            rows = rows.join(broadcast_if_small(retired.select("batch_id").distinct()), "batch_id", "left_anti")
         return rows.select(*[f.name for f in stored.fields])
 
 
@@ -156,4 +158,4 @@ def read_per_trial(spark: SparkSession, path: str) -> DataFrame:
     """The latest written report of every trial (Parquet reports)."""
     rows = spark.read.parquet(path)
     latest = rows.groupBy("trial").agg(F.max("run_tag").alias("run_tag"))
-    return rows.join(F.broadcast(latest), ["trial", "run_tag"], "left_semi").drop("run_tag")
+    return rows.join(broadcast_if_small(latest), ["trial", "run_tag"], "left_semi").drop("run_tag")
