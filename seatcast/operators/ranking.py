@@ -16,11 +16,23 @@ from seatcast.session import broadcast_if_small, cut_lineage
 
 # monotonically_increasing_id() keeps the record number in the lower 33 bits.
 _RECORD_BITS = 33
+# Seed of the random tiebreaker that spreads equal sort keys over partitions.
+TIE_SEED = 17
 
 
-def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos") -> DataFrame:
-    """Add the 0-based position of each row in the total order of ``order_cols``."""
-    ordered = cut_lineage(df.orderBy(*order_cols))
+def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
+                     spread_ties: bool = False) -> DataFrame:
+    """Add the 0-based position of each row in the total order of ``order_cols``.
+
+    A range partitioner cannot split rows with equal sort keys, so one value held
+    by a large share of the rows would land in one task.  With ``spread_ties`` a
+    random last sort key splits such runs across partitions; use it when only the
+    values at each position matter, not which of several equal rows holds it.
+    """
+    if spread_ties:
+        ordered = cut_lineage(df.withColumn("_tie", F.rand(TIE_SEED)).orderBy(*order_cols, "_tie").drop("_tie"))
+    else:
+        ordered = cut_lineage(df.orderBy(*order_cols))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -53,7 +65,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
     """
     groups = list(group_cols or [])
     vals = df.select(*groups, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_positions(vals, groups + ["_v"], "_pos")
+    ranked = global_positions(vals, groups + ["_v"], "_pos", spread_ties=True)
     stats = ranked.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     targets = stats.select(*groups, "_start", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs]))
                            .alias("_k", "_q"))
