@@ -136,11 +136,15 @@ def segment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_analysis(analysed: DataFrame, runs: DataFrame, out_dir: str, run_tag: str) -> None:
-    """Write analysed rows, segment errors and best routes per trial."""
-    analysed.write.mode("errorifexists").parquet(f"{out_dir}/_analysed_stage")
-    stage = analysed.sparkSession.read.parquet(f"{out_dir}/_analysed_stage")
-    stores.write_per_trial(stage, f"{out_dir}/analysed_rows", run_tag)
-    stores.write_per_trial(ana.segment_errors(stage), f"{out_dir}/segment_errors", run_tag)
+    """Write analysed rows, segment errors and best routes per trial.
+
+    The analysed rows are written once; segment errors are computed from this
+    run's written rows (read back with the run tag, so only its partitions are read).
+    """
+    stores.write_per_trial(analysed, f"{out_dir}/analysed_rows", run_tag)
+    written = analysed.sparkSession.read.parquet(f"{out_dir}/analysed_rows") \
+        .filter(F.col("run_tag") == run_tag).drop("run_tag")
+    stores.write_per_trial(ana.segment_errors(written), f"{out_dir}/segment_errors", run_tag)
     trials = runs.filter(F.col("mode") == "backtest").select("run_id", "trial").distinct()
     best = fc.best_routes(runs).join(broadcast_if_small(trials), "run_id")
     stores.write_per_trial(best, f"{out_dir}/best_routes", run_tag)

@@ -204,3 +204,23 @@ def test_grid_trials_in_parallel_equal_one_at_a_time(spark, small_dir):
                 assert math.isclose(value, alone[k][col], rel_tol=1e-9, abs_tol=1e-12), (k, col)
             else:
                 assert value == alone[k][col], (k, col)
+
+
+def test_analysis_report_writes_segment_errors_of_its_rows(spark, small_dir, tmp_path):
+    from seatcast.plans import accuracy
+    from seatcast.sources import stores
+    out = str(tmp_path / "analysis")
+    returned = accuracy.analysis_report(spark, small_dir, out_dir=out)
+    written_rows = stores.read_per_trial(spark, f"{out}/analysed_rows").select(*returned.columns)
+    assert sorted(written_rows.collect()) == sorted(returned.collect())
+    key = ["trial", "qidx", "competition_level", "market_size"]
+    written = {tuple(r[k] for k in key): r.asDict()
+               for r in stores.read_per_trial(spark, f"{out}/segment_errors").collect()}
+    direct = {tuple(r[k] for k in key): r.asDict() for r in accuracy.segment_errors(spark, small_dir).collect()}
+    assert written.keys() == direct.keys() and written
+    for k, row in direct.items():
+        for col, value in row.items():
+            if isinstance(value, float):
+                assert math.isclose(value, written[k][col], rel_tol=1e-9, abs_tol=1e-9), (k, col)
+            else:
+                assert value == written[k][col], (k, col)
