@@ -2,7 +2,8 @@
 
 Jobs take the session they are given.  ``build_session`` is a convenience for
 scripts and tests with the settings the plans are tuned for: adaptive query
-execution with skew-join splitting, UTC timestamps and a modest shuffle width.
+execution with skew-join splitting, UTC timestamps, a modest shuffle width and
+a JVM that compiles large generated methods.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from pyspark.sql import functions as F
 # Dimension tables above this many rows are joined by shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# The latest-version aggregates compare wide structs; their generated comparison
+# methods exceed the JVM's default size limit for JIT compilation and would
+# otherwise run interpreted, several times slower.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 RECOMMENDED_CONF = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.executor.extraJavaOptions": JVM_OPTIONS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
