@@ -153,9 +153,11 @@ def write_analysis(analysed: DataFrame, runs: DataFrame, out_dir: str, run_tag:
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole analysis: classify folded route rows, write the three reports per trial, return the rows in order."""
     out_dir = out_dir or work_dir(spark, "analysis")
-    runs = _runs(spark, data_dir)
-    analysed = analysed_rows(spark, data_dir)
+    p = Prepared(spark, data_dir)
+    runs = p.tables.forecast_runs
+    analysed = classify_runs(runs, p.panel)
     run_tag = time.strftime("%Y%m%dT%H%M%S")
     write_analysis(analysed, runs, out_dir, run_tag)
+    p.release()
     rows = stores.read_per_trial(spark, f"{out_dir}/analysed_rows")
     return rows.select(*ANALYSED_COLUMNS).orderBy("carrier", "route", "qidx", "trial")

@@ -4,7 +4,9 @@
 tables, the market panel, the window boundaries and the sample tables.  The
 current tables and the panel feed several actions in one job (fitted
 statistics, samples, reports), so they are persisted in memory and on disk; a
-lost block is recomputed from its lineage.
+lost block is recomputed from its lineage.  A job whose result is read back
+from storage calls ``release`` before returning, so the cached blocks do not
+outlive it.
 """
 
 from __future__ import annotations
@@ -75,6 +77,14 @@ class Prepared:
     def targets(self) -> DataFrame:
         return win.schedule_targets(self.history, self.forward_current, self.bounds, self.settings)
 
+    def release(self) -> None:
+        """Unpersist the tables this job persisted; later use recomputes them."""
+        for name in ("perf", "sched", "forward"):
+            if name in self.__dict__:
+                self.__dict__[name].current.unpersist()
+        if "panel" in self.__dict__:
+            self.__dict__["panel"].unpersist()
+
     def training_rows(self, df: DataFrame) -> DataFrame:
         """Rows from the start year through the training boundary."""
         return df.filter((F.col("year") >= self.settings.start_year) & (F.col("qidx") <= self.bounds.train_end))

@@ -135,7 +135,10 @@ def train(p: Prepared, out_dir: str) -> DataFrame:
 
 def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole training job; returns the in-sample error table per horizon."""
-    return train(Prepared(spark, data_dir), out_dir or work_dir(spark, "training"))
+    p = Prepared(spark, data_dir)
+    errors = train(p, out_dir or work_dir(spark, "training"))
+    p.release()
+    return errors
 
 
 def load_for_scoring(p: Prepared, model_dir: str) -> fm.SeatForecaster:
@@ -179,6 +182,7 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
     fc.horizon_errors(runs).write.mode("errorifexists").parquet(f"{out_dir}/horizon_errors")
     analysed = accuracy.classify_runs(runs, p.panel)
     accuracy.write_analysis(analysed, runs, f"{out_dir}/analysis", time.strftime("%Y%m%dT%H%M%S"))
+    p.release()
     return table
 
 
@@ -191,6 +195,7 @@ def forecast_next_quarters(spark: SparkSession, data_dir: str, out_dir: str | No
     table = _latest_by_quarter(model.predict(p.forecast_windows()))
     table = fc.prediction_interval(table).select(*SERIES, "year", "quarter", "pred", "std", "lower", "upper")
     table.write.mode("errorifexists").parquet(f"{out_dir}/forecasts")
+    p.release()
     return spark.read.parquet(f"{out_dir}/forecasts")
 
 
