@@ -94,13 +94,17 @@ def size_class(rows: DataFrame, approximate: bool = False) -> DataFrame:
     return out.withColumn("market_size", label).drop("q_0", "q_1", "q_2")
 
 
-def classify_routes(folded: DataFrame, approximate: bool = False) -> DataFrame:
+def classify_routes(folded: DataFrame, approximate: bool = False,
+                    persisted: list[DataFrame] | None = None) -> DataFrame:
     """Competitors, competition level, size class and quarter label on each folded route row.
 
     The folded rows feed two quantile passes and the labelling, so they are
-    persisted (memory and disk) rather than recomputed for each.
+    persisted (memory and disk) rather than recomputed for each.  When a list
+    is given, the persisted frame is added to it so the caller can release it.
     """
     rows = route_competitors(folded).persist(StorageLevel.MEMORY_AND_DISK)
+    if persisted is not None:
+        persisted.append(rows)
     out = size_class(competition_class(rows, approximate), approximate)
     return out.withColumn("quarter_label", quarters.qidx_label("qidx"))
 

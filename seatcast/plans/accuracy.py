@@ -115,11 +115,11 @@ ANALYSED_COLUMNS = [*ana.ROUTE_KEY, "quarter_label", "seats", "pred", "std", "is
                     "competition_level", "market_size"]
 
 
-def classify_runs(runs: DataFrame, panel: DataFrame) -> DataFrame:
+def classify_runs(runs: DataFrame, panel: DataFrame, persisted: list[DataFrame] | None = None) -> DataFrame:
     """Backtest rows of forecast runs stacked on the seat history, folded and classified."""
     history = panel.select(*SERIES, "qidx", "seats")
     folded = ana.undirected_mean(ana.union_history(backtest_rows(runs), history))
-    return ana.classify_routes(folded).select(*ANALYSED_COLUMNS)
+    return ana.classify_routes(folded, persisted=persisted).select(*ANALYSED_COLUMNS)
 
 
 def analysed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "analysis")
     p = Prepared(spark, data_dir)
     runs = p.tables.forecast_runs
-    analysed = classify_runs(runs, p.panel)
+    analysed = classify_runs(runs, p.panel, p.persisted)
     run_tag = time.strftime("%Y%m%dT%H%M%S")
     write_analysis(analysed, runs, out_dir, run_tag)
     p.release()

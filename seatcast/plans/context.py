@@ -28,6 +28,8 @@ class Prepared:
         self.spark = spark
         self.tables = ReportTables(spark, root)
         self.settings = settings
+        # Frames persisted by operators on this job's behalf, released with the rest.
+        self.persisted: list[DataFrame] = []
 
     @cached_property
     def perf(self) -> reports.Loaded:
@@ -84,6 +86,9 @@ class Prepared:
                 self.__dict__[name].current.unpersist()
         if "panel" in self.__dict__:
             self.__dict__["panel"].unpersist()
+        for df in self.persisted:
+            df.unpersist()
+        self.persisted.clear()
 
     def training_rows(self, df: DataFrame) -> DataFrame:
         """Rows from the start year through the training boundary."""

@@ -180,7 +180,7 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
     runs = table.select(F.lit(1).cast("bigint").alias("run_id"), F.lit(1).alias("trial"),
                         F.lit("backtest").alias("mode"), *SERIES, "year", "quarter", "seats", "pred", "std")
     fc.horizon_errors(runs).write.mode("errorifexists").parquet(f"{out_dir}/horizon_errors")
-    analysed = accuracy.classify_runs(runs, p.panel)
+    analysed = accuracy.classify_runs(runs, p.panel, p.persisted)
     accuracy.write_analysis(analysed, runs, f"{out_dir}/analysis", time.strftime("%Y%m%dT%H%M%S"))
     p.release()
     return table
