@@ -12,8 +12,8 @@ from seatcast.llm.tables import read, stored
 # Lengths up to 2 * 256 are exact; beyond, they are rounded up by less than 1/256 of their
 # value, so that the histogram stays at a few thousand bars however long texts get.
 EXACT_BITS = 8
-# Rows that number their batches together; a larger bucket is split by a hash.
-ROWS_PER_GROUP = 100_000
+# Padded words whose rows number their batches together; a larger bucket is split by a hash.
+GROUP_TOKENS = 8_000_000
 
 
 def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -77,7 +77,7 @@ def pack_batches(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536)
     for bound, size in reversed(list(zip(bounds.tolist(), sizes))):
         inside = F.col("n_tokens") <= bound
         bucket = F.when(inside, F.lit(bound)).otherwise(bucket)
-        groups = F.when(inside, F.lit(int(size) // ROWS_PER_GROUP + 1)).otherwise(groups)
+        groups = F.when(inside, F.lit(int(size) * bound // GROUP_TOKENS + 1)).otherwise(groups)
     place = F.xxhash64("doc.doc_id", "doc.text")
     rows = (rows.withColumn("padded_length", bucket).withColumn("place", place)
             .withColumn("group", F.pmod(F.col("place"), groups)))

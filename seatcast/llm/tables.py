@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     """Cut Arrow batches so that the texts of a slice hold about ``max_bytes``; one longer text stands alone."""
     for batch in batches:
         start, size = 0, 0
-        lengths = pa.compute.binary_length(batch.column(column)).to_pylist()
+        lengths = pc.binary_length(batch.column(column)).to_pylist()
         for i, n in enumerate(lengths):
             if i > start and size + (n or 0) > max_bytes:
                 yield batch.slice(start, i - start)
