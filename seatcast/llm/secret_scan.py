@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.llm.spans import count_kind, count_where, gather, written
 from seatcast.llm.tables import read, stored
 
 # Kind: pattern, group that holds the value, and the least length of that value.
@@ -17,11 +18,14 @@ PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}+", 0, 32),
+    "loose": (r"[A-Za-z0-9+/_-]{20,}+", 0, 20),
 }
-BASE_KINDS = tuple(PATTERNS)
-# A free-standing random string; it counts only if its ownership makes it look live.
+# A free-standing random string counts only if its ownership makes it look live.
 LOOSE_KIND = "loose"
-LOOSE_PATTERN = r"[A-Za-z0-9+/_-]{20,}+"
+BASE_KINDS = ("assign", "access", "hex")
+# Every text with a span matches this; the others are read once only.
+ANY_PATTERN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{12}"""
+               r"""|[A-Za-z0-9+/_-]{20}""")
 # A value that more owners than this hold is an example.
 MAX_OWNERS = 2
 # A random value has at least this many different characters.
@@ -45,26 +49,31 @@ def running_totals(values: Column) -> Column:
     return F.flatten(F.zip_with(blocks, starts, scan))
 
 
-def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, min_length: int) -> Column:
-    """Leftmost matches that do not overlap, as an array of start, rank, end, kind and value.
+def find_spans(texts: DataFrame) -> DataFrame:
+    """One row per match of each pattern in ``body``, with its span and value.
 
-    Positions count code points.  A match whose value is too short is dropped, and the
-    text under it is not searched again.
+    Matches are the leftmost ones that do not overlap, per kind, and positions count code
+    points.  A match whose value is too short is dropped, and the text under it is not
+    searched again.
     """
-    spans = "array<struct<start:long,rank:int,end:long,kind:string,value:string>>"
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = matches if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    kinds = [F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), F.lit(pattern).alias("pattern"),
+                      F.lit(group).alias("group"), F.lit(least).alias("least"))
+             for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())]
+    found = (texts.withColumn("find", F.explode(F.array(*kinds)))
+             .withColumn("matches", F.regexp_extract_all("body", F.col("find.pattern"), F.lit(0)))
+             .filter(F.size("matches") > 0)
+             .withColumn("values", F.regexp_extract_all("body", F.col("find.pattern"), F.col("find.group")))
+             .withColumn("gaps", F.split("body", F.col("find.pattern"), F.lit(-1))).drop("body"))
     # The text between matches and the matches themselves add up to each match's start.
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap).cast("long"))
-    before = F.concat(F.array(F.lit(0)), F.transform(matches, lambda m: F.length(m).cast("long")))
-    starts = running_totals(F.zip_with(gaps, before, lambda gap, match: gap + match))
-    found = F.transform(F.arrays_zip(F.slice(starts, F.lit(1), F.size(matches)).alias("start"),
-                                     matches.alias("match"), values.alias("value")),
-                        lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"),
-                                           (m["start"] + F.length(m["match"])).alias("end"),
-                                           F.lit(kind).alias("kind"), m["value"].alias("value")))
-    long_enough = F.filter(found, lambda m: F.length(m["value"]) >= min_length)
-    return F.when(text.rlike(pattern), long_enough.cast(spans)).otherwise(F.array().cast(spans))
+    before = F.concat(F.array(F.lit(0)), F.transform("matches", lambda m: F.length(m)))
+    steps = F.zip_with(F.transform("gaps", lambda gap: F.length(gap)), before, lambda gap, match: gap + match)
+    found = found.withColumn("steps", steps).withColumn("starts", running_totals(F.col("steps")))
+    one = F.explode(F.arrays_zip("matches", "values", F.slice("starts", F.lit(1), F.size("matches")).alias("starts")))
+    return (found.withColumn("one", one).filter(F.length("one.values") >= F.col("find.least"))
+            .withColumn("span", F.struct(
+                F.col("one.starts").alias("start"), "find.rank",
+                (F.col("one.starts") + F.length("one.matches")).alias("end"), "find.kind"))
+            .select("doc_id", "body_hash", "repository", "owner", "span", F.col("one.values").alias("value")))
 
 
 def looks_random(value: Column) -> Column:
@@ -79,10 +88,6 @@ def ownership(found: DataFrame) -> DataFrame:
         F.count_distinct("owner").alias("n_owners"))
 
 
-def _written(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
                  max_owners: int = MAX_OWNERS) -> DataFrame:
     """Secrets of every text, one row per document.
@@ -94,49 +99,29 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     that repeat a document get equal results; an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*[find_spans(F.col("body"), kind, rank, *PATTERNS[kind]) for rank, kind in enumerate(BASE_KINDS)])
-    loose = find_spans(F.col("body"), LOOSE_KIND, len(BASE_KINDS), LOOSE_PATTERN, 0, 20)
-    apart = F.filter(loose, lambda s: looks_random(s["value"]) & ~F.exists(
-        F.col("base"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    scanned = stored(
-        docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).alias("owner"),
-                    text.alias("body"))
-        .withColumn("base", base)
-        .select("doc_id", "repository", "owner", F.xxhash64("body").alias("body_hash"),
-                F.transform(F.array_sort(F.concat("base", apart)), lambda s: F.struct(
-                    s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
-                    F.sha2(s["value"], 256).alias("value_hash"),
-                    looks_random(s["value"]).alias("random"))).alias("spans")),
-        "scanned")
-
-    found = scanned.filter(F.size("spans") > 0).select("doc_id", "body_hash", "repository", "owner",
-                                                       F.explode("spans").alias("span"))
-    found = found.withColumn("value_hash", F.col("span.value_hash"))
+    scanned = stored(docs.select(
+        "doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).alias("owner"),
+        F.xxhash64(text).alias("body_hash"), F.when(text.rlike(ANY_PATTERN), text).alias("body")), "scanned")
+    found = (find_spans(scanned.filter("body IS NOT NULL"))
+             .withColumn("random", looks_random(F.col("value"))).withColumn("value_hash", F.sha2("value", 256))
+             .filter((F.col("span.kind") != LOOSE_KIND) | F.col("random")).drop("value"))
+    found = stored(found, "candidates")
     held = stored(ownership(found), "ownership")
     copied = F.col("n_owners") > max_owners
-    judged = (found.join(held, "value_hash")
-              .filter((F.col("span.kind") != LOOSE_KIND) | ~copied)
+    judged = (found.join(held, "value_hash").filter((F.col("span.kind") != LOOSE_KIND) | ~copied)
               .select("doc_id", "body_hash", F.struct(
-                  "span.start", "span.rank", "span.end", "span.kind", copied.alias("copied"),
-                  (F.col("span.random") & ~copied).alias("live")).alias("span")))
-    spans = stored(judged.groupBy("doc_id", "body_hash").agg(F.array_sort(F.collect_set("span")).alias("spans")),
-                   "judged").withColumnsRenamed({"doc_id": "of", "body_hash": "of_body"})
-
-    rows = scanned.select("doc_id", "body_hash").join(
-        spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("body_hash") == F.col("of_body")), "left")
-    rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
-
-    def number(test) -> Column:
-        return F.size(F.filter("spans", test)).cast("long")
-
-    def of_kind(kind: str) -> Column:
-        return number(lambda s: s["kind"] == kind).alias(f"n_{kind}")
+                  "span.*", copied.alias("copied"), (F.col("random") & ~copied).alias("live")).alias("span")))
 
+    rows = gather(scanned, judged).withColumn("base", F.filter("spans", lambda s: s["kind"] != LOOSE_KIND))
+    # A loose string that a base span covers is no span of its own.
+    apart = F.filter("spans", lambda s: (s["kind"] != LOOSE_KIND) | ~F.exists(
+        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    rows = rows.withColumn("spans", apart)
     return rows.select(
-        "doc_id", *[of_kind(kind) for kind in BASE_KINDS],
-        F.sha2(_written(F.filter("spans", lambda s: s["kind"] != LOOSE_KIND)), 256).alias("base_sha256"),
-        _written(F.col("spans")).alias("spans"),
-        number(lambda s: s["live"]).alias("n_live"), number(lambda s: s["copied"]).alias("n_copied"))
+        "doc_id", *[count_kind(F.col("base"), kind) for kind in BASE_KINDS],
+        F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        count_where(F.col("spans"), lambda s: s["live"]).alias("n_live"),
+        count_where(F.col("spans"), lambda s: s["copied"]).alias("n_copied"))
 
 
 def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
