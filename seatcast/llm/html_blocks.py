@@ -29,6 +29,8 @@ BOILERPLATE_WORDS = {
 }
 # Containers that paths are made of; a paragraph or list is part of what a container holds.
 CONTAINER_TAGS = {"article", "body", "center", "div", "main", "section", "table", "td", "tr"}
+# The outermost step of every path, for text outside any container.
+PAGE = "page"
 # An open tag that the start of another one closes.
 CLOSES = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
           "th": {"td", "th", "tr"}, "head": {"body"}}
@@ -76,7 +78,7 @@ def blocks(page: str) -> list[Block]:
         # References are decoded once the whole text between tags is known.
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            found.append(Block(tuple(step for tag, step, _ in open_tags if tag in CONTAINER_TAGS), joined, linked))
+            found.append(Block((PAGE, *(step for tag, step, _ in open_tags if tag in CONTAINER_TAGS)), joined, linked))
         text.clear()
         linked = 0
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,9 @@ from seatcast.llm.tables import broadcast_checked, read, stored, text_slices
 SIMILARITY = 80  # percent of the union that two linked documents share
 # Shingles in at least this share of the documents go last in the order.
 COMMON_SHARE = 0.001
+# So do shingles that more documents than this hold in their prefix, or more than this share.
+LONG_LIST = 20
+LONG_LIST_SHARE = 0.0001
 # Sets above this size are always keyed by single shingles.
 LARGEST_LIGHT = 64
 # Rows of three longs that may be broadcast.
@@ -69,6 +71,19 @@ def common_shingles(texts: DataFrame, share: float = COMMON_SHARE) -> np.ndarray
     return found.sort_values(["docs", "shingle"])["shingle"].to_numpy().view(np.uint64)
 
 
+def long_lists(texts: DataFrame, common: np.ndarray, percent: int) -> np.ndarray:
+    """``common`` with the shingles put first whose inverted lists would still be long.
+
+    Lists then keep their length as the table grows.  At most 1 / ``LONG_LIST_SHARE``
+    times the mean prefix length can pass.
+    """
+    least = max(LONG_LIST, LONG_LIST_SHARE * texts.count())
+    found = (texts.mapInArrow(_features(common, percent), FEATURES).select(F.explode("tokens").alias("shingle"))
+             .groupBy("shingle").count().filter(F.col("count") > least).toPandas())
+    ordered = found.sort_values(["count", "shingle"])["shingle"].to_numpy().view(np.uint64)
+    return np.concatenate([ordered[~np.isin(ordered, common)], common])
+
+
 def needed(size, percent: int):
     """Shingles that a set of this size shares with any set it links to, at least."""
     return (size * percent + 99) // 100
@@ -191,27 +206,32 @@ def confirm(pairs: DataFrame, features: DataFrame, texts: DataFrame, percent: in
 
 
 def _open_pairs(members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list that lie in different components and may link by size and place."""
+    """Pairs of documents in different components that share a list and may link by size.
+
+    A list's documents outside its main component are matched with whole components first
+    and with their documents after that, so a pair that shares many lists is built once,
+    and documents of one component are never compared with each other.
+    """
     members = members.select("key", "doc", "size", "place").join(
         broadcast_checked(joined.withColumnRenamed("node", "doc")), "doc", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "doc")), "members")
-    mixed = (members.groupBy("key", "component").count().groupBy("key")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                  F.min("component").alias("least"), F.max("component").alias("most"))
-             .filter("least < most").select("key", "main"))
-    mixed = broadcast_checked(stored(mixed, "mixed-lists"), BROADCAST_LISTS)
-    members = members.join(mixed, "key")
-    # Members of a list's main component are never compared with each other.
-    a = stored(members.filter("component <> main"), "strays").select(
-        "key", *[F.col(c).alias(f"{c}_a") for c in ("doc", "size", "place", "component")])
-    b = stored(members, "open-members").select(
-        "key", *[F.col(c).alias(f"{c}_b") for c in ("doc", "size", "place", "component", "main")])
-    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    fits = ((F.col("component_a") != F.col("component_b"))
-            & ((F.col("component_b") == F.col("main_b")) | (F.col("doc_a") < F.col("doc_b")))
-            & (shared * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent))
-    return a.join(b, (a["key"] == b["key"]) & fits).select(
-        F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct()
+    inside = stored(members.groupBy("key", "component").agg(
+        F.count("*").alias("rows"), F.min("size").alias("smallest"), F.max("size").alias("largest")), "list-components")
+    mixed = (inside.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
+                                       F.count("*").alias("components")).filter("components > 1"))
+    mixed = broadcast_checked(stored(mixed.select("key", "main"), "mixed-lists"), BROADCAST_LISTS)
+    strays = stored(members.withColumnRenamed("component", "own").join(mixed, "key").filter("own <> main"), "strays")
+    others = inside.join(mixed.select("key"), "key").withColumnRenamed("key", "other_key")
+    fits = ((F.col("component") != F.col("own"))
+            & ((F.col("component") == F.col("main")) | (F.col("own") < F.col("component")))
+            & (F.col("size") * 100 >= F.col("smallest") * percent) & (F.col("largest") * 100 >= F.col("size") * percent)
+            & ((F.col("size") - F.col("place")) * (100 + percent) >= (F.col("size") + F.col("smallest")) * percent))
+    near = (strays.join(others, (F.col("key") == F.col("other_key")) & fits)
+            .select("doc", "size", "component").distinct())
+    members = members.select(F.col("doc").alias("other"), F.col("size").alias("other_size"), "component").distinct()
+    sizes_fit = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    return near.join(members, "component").filter(sizes_fit).select(
+        F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -226,7 +246,7 @@ def near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    describe = _features(common_shingles(texts), percent)
+    describe = _features(long_lists(texts, common_shingles(texts), percent), percent)
     features = stored(texts.mapInArrow(describe, FEATURES), "shingle-features")
 
     # Documents with equal sets are one from here on, the smallest doc_id standing for all.
