@@ -65,7 +65,7 @@ class WordEncoder:
         each = lengths[codes]
         ends = np.cumsum(each)
         ids = table[np.repeat(starts[codes] - (ends - each), each) + np.arange(int(each.sum()))]
-        bounds = np.append(0, ends)[np.append(0, np.cumsum([len(w) for w in words]))]
+        bounds = np.append(0, ends)[np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))]
         end = np.array([end_id], dtype=self.width)
         return [np.concatenate([ids[a:b], end]) for a, b in zip(bounds[:-1], bounds[1:])]
 
