@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Unicode white space and separators (tabs, no-break and ideographic spaces).
-BLANK_RUN = r"[\s\p{Z}]+"
+BLANK_RUN = r"\p{IsWhite_Space}+"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,12 +20,12 @@ def _c(col: Column | str) -> Column:
 def is_blank(col: Column | str) -> Column:
     """True for null, empty or white-space-only text."""
     c = _c(col)
-    return c.isNull() | c.rlike(r"^[\s\p{Z}]*$")
+    return c.isNull() | c.rlike(r"^\p{IsWhite_Space}*\z")
 
 
 def clean_miles(col: Column | str) -> Column:
     """'1,811' -> 1811.0; null when null, empty or not a number after trimming."""
-    text = F.regexp_replace(F.regexp_replace(_c(col), ",", ""), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    text = F.regexp_replace(F.regexp_replace(_c(col), ",", ""), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed label: 'Q', a quarter number 1-4, one space, a four-digit year.
-LABEL_PATTERN = r"^Q[1-4] [0-9]{4}$"
+LABEL_PATTERN = r"^Q[1-4] [0-9]{4}\z"
 
 # Days per quarter number 1-4, leap years ignored.
 QUARTER_DAYS = (90, 91, 92, 92)

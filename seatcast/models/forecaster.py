@@ -53,7 +53,7 @@ class ForecastSettings:
 
 def purge_before(windows: DataFrame, first_target: int, settings: WindowSettings) -> DataFrame:
     """Windows whose every row precedes ``first_target`` (no overlap with the quarters scored later)."""
-    return windows.filter(F.col("anchor_qidx") + settings.skip + settings.horizon < first_target)
+    return windows.filter(F.col("last_target_qidx") < first_target)
 
 
 def training_rows(windows: DataFrame, settings: WindowSettings) -> DataFrame:
@@ -218,7 +218,7 @@ def ensemble(windows: DataFrame, score_on: DataFrame, members: int = 5, fraction
     preds = None
     for m in range(members):
         seed = fs.seed + m
-        sample = windows.sample(withReplacement=False, fraction=fraction, seed=seed)
+        sample = windows.filter(F.pmod(F.xxhash64(*KEYS, F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
         member = fit_point(sample, settings, ForecastSettings(**{**fs.as_dict(), "seed": seed}))
         scored = member.predict(score_on).withColumn("member", F.lit(m))
         preds = scored if preds is None else preds.unionByName(scored)

@@ -16,31 +16,29 @@ from seatcast.session import broadcast_if_small, cut_lineage
 
 # monotonically_increasing_id() keeps the record number in the lower 33 bits.
 _RECORD_BITS = 33
-# Seed of the random tiebreaker that spreads equal sort keys over partitions.
-TIE_SEED = 17
 
 
 def global_positions(df: DataFrame, order_cols: list[str], pos_col: str = "pos",
-                     spread_ties: bool = False) -> DataFrame:
+                     rows_col: str | None = None) -> DataFrame:
     """Add the 0-based position of each row in the total order of ``order_cols``.
 
-    A range partitioner cannot split rows with equal sort keys, so one value held
-    by a large share of the rows would land in one task.  With ``spread_ties`` a
-    random last sort key splits such runs across partitions; use it when only the
-    values at each position matter, not which of several equal rows holds it.
+    With ``rows_col``, a row stands for that many equal rows and gets the position of
+    the first of them.
     """
-    if spread_ties:
-        ordered = cut_lineage(df.withColumn("_tie", F.rand(TIE_SEED)).orderBy(*order_cols, "_tie").drop("_tie"))
-    else:
-        ordered = cut_lineage(df.orderBy(*order_cols))
+    weight = F.lit(1).cast("long") if rows_col is None else F.col(rows_col)
+    ordered = cut_lineage(df.orderBy(*order_cols))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                            F.monotonically_increasing_id().alias("_mid"))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+                            F.monotonically_increasing_id().alias("_mid"), weight.alias("_w"))
+    counts = tagged.groupBy("_pid").agg(F.sum("_w").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    record = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _RECORD_BITS)
-    return tagged.join(F.broadcast(offsets), "_pid").select(
-        *df.columns, (F.col("_off") + record).cast("long").alias(pos_col))
+    if rows_col is None:
+        inside = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _RECORD_BITS)
+    else:
+        inside = F.sum("_w").over(Window.partitionBy("_pid").orderBy("_mid")) - F.col("_w")
+    placed = tagged.withColumn("_inside", inside)
+    return placed.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_off") + F.col("_inside")).cast("long").alias(pos_col))
 
 
 def dense_codes(values: DataFrame, value_col: str, code_col: str = "code",
@@ -61,12 +59,14 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
     """Interpolated quantiles of non-null values per group (position q * (n - 1), 0-based).
 
     Returns one row per group with a column ``q_<k>`` per probability, in the
-    order given.  Equal to pandas ``quantile`` and DuckDB ``quantile_cont``.
+    order given.  Equal to pandas ``quantile`` and DuckDB ``quantile_cont``.  Rows are
+    counted per distinct value first, so only distinct values are sorted.
     """
     groups = list(group_cols or [])
     vals = df.select(*groups, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_positions(vals, groups + ["_v"], "_pos", spread_ties=True)
-    stats = ranked.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    counted = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = global_positions(counted, groups + ["_v"], "_first", rows_col="_rows")
+    stats = ranked.groupBy(*groups).agg(F.min("_first").alias("_start"), F.sum("_rows").alias("_n"))
     targets = stats.select(*groups, "_start", "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs]))
                            .alias("_k", "_q"))
     targets = targets.withColumn("_rn", F.col("_q") * (F.col("_n") - 1)) \
@@ -75,7 +75,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
                             F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_off"),
                             (F.col("_start")).alias("_start"))
     wanted = wanted.withColumn("_pos", F.col("_start") + F.col("_off"))
-    hits = ranked.join(broadcast_if_small(wanted), groups + ["_pos"])
+    held = (F.col("_pos") >= F.col("_first")) & (F.col("_pos") < F.col("_first") + F.col("_rows"))
+    wanted = broadcast_if_small(wanted)
+    hits = (ranked.join(wanted, groups) if groups else ranked.crossJoin(wanted)).filter(held)
     per_q = hits.groupBy(*groups, "_k", "_rn", "_lo", "_hi").agg(
         F.max(F.when(F.col("_off") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_off") == F.col("_hi"), F.col("_v"))).alias("_vhi"))

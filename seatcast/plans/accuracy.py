@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,7 +155,7 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     p = Prepared(spark, data_dir)
     runs = p.tables.forecast_runs
     analysed = classify_runs(runs, p.panel, p.persisted)
-    run_tag = time.strftime("%Y%m%dT%H%M%S")
+    run_tag = stores.new_run_tag()
     write_analysis(analysed, runs, out_dir, run_tag)
     p.release()
     rows = stores.read_per_trial(spark, f"{out_dir}/analysed_rows")

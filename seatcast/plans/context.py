@@ -3,22 +3,21 @@
 ``Prepared`` builds each derived table lazily, once per job: the current report
 tables, the market panel, the window boundaries and the sample tables.  The
 current tables and the panel feed several actions in one job (fitted
-statistics, samples, reports), so they are persisted in memory and on disk; a
-lost block is recomputed from its lineage.  A job whose result is read back
-from storage calls ``release`` before returning, so the cached blocks do not
-outlive it.
+statistics, samples, reports), so each is written once to a folder of the job's
+own and read back, pruned, from there.  Nothing is cached in the session, so the
+next job sees files that have arrived since.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.operators import panel as panel_ops
 from seatcast.operators import windows as win
+from seatcast.session import store_once
 from seatcast.sources import reports
 from seatcast.sources.tables import ReportTables
 
@@ -33,15 +32,15 @@ class Prepared:
 
     @cached_property
     def perf(self) -> reports.Loaded:
-        return _persisted(reports.load_performance(self.tables.perf_reports, self.tables.report_batches))
+        return _stored(reports.load_performance(self.tables.perf_reports, self.tables.report_batches), "performance")
 
     @cached_property
     def sched(self) -> reports.Loaded:
-        return _persisted(reports.load_schedule_history(self.tables.sched_history, self.tables.report_batches))
+        return _stored(reports.load_schedule_history(self.tables.sched_history, self.tables.report_batches), "schedule")
 
     @cached_property
     def forward(self) -> reports.Loaded:
-        return _persisted(reports.load_forward_schedule(self.tables.sched_forward, self.tables.report_batches))
+        return _stored(reports.load_forward_schedule(self.tables.sched_forward, self.tables.report_batches), "forward")
 
     @property
     def perf_current(self) -> DataFrame:
@@ -61,7 +60,7 @@ class Prepared:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel_ops.market_features(self.joined).persist(StorageLevel.MEMORY_AND_DISK)
+        return store_once(panel_ops.market_features(self.joined), "panel")
 
     @cached_property
     def last(self) -> int:
@@ -80,12 +79,7 @@ class Prepared:
         return win.schedule_targets(self.history, self.forward_current, self.bounds, self.settings)
 
     def release(self) -> None:
-        """Unpersist the tables this job persisted; later use recomputes them."""
-        for name in ("perf", "sched", "forward"):
-            if name in self.__dict__:
-                self.__dict__[name].current.unpersist()
-        if "panel" in self.__dict__:
-            self.__dict__["panel"].unpersist()
+        """Unpersist what operators persisted for this job; later use recomputes it."""
         for df in self.persisted:
             df.unpersist()
         self.persisted.clear()
@@ -106,5 +100,5 @@ class Prepared:
                                     self.settings, extra_arrays=extra_arrays)
 
 
-def _persisted(loaded: reports.Loaded) -> reports.Loaded:
-    return reports.Loaded(loaded.current.persist(StorageLevel.MEMORY_AND_DISK), loaded.quarantined)
+def _stored(loaded: reports.Loaded, name: str) -> reports.Loaded:
+    return reports.Loaded(store_once(loaded.current, name), loaded.quarantined)

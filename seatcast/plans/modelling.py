@@ -181,7 +181,7 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
                         F.lit("backtest").alias("mode"), *SERIES, "year", "quarter", "seats", "pred", "std")
     fc.horizon_errors(runs).write.mode("errorifexists").parquet(f"{out_dir}/horizon_errors")
     analysed = accuracy.classify_runs(runs, p.panel, p.persisted)
-    accuracy.write_analysis(analysed, runs, f"{out_dir}/analysis", time.strftime("%Y%m%dT%H%M%S"))
+    accuracy.write_analysis(analysed, runs, f"{out_dir}/analysis", stores.new_run_tag())
     p.release()
     return table
 

@@ -82,16 +82,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_ROW_COUNTS: dict[tuple[int, int], int] = {}
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, for a job that reads it more than once.
 
+    Unlike a cached table, the copy belongs to this job alone, so a later job in the
+    session always reads the files that are there then.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; larger tables shuffle.
 
-    The count of a given plan is remembered for the session, so a dimension used
-    by several joins is counted once.
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the row count; larger tables shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df

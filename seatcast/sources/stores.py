@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +142,11 @@ class StageStore:
         return self.save(build(), stage, fingerprint, partition_by), False
 
 
+def new_run_tag() -> str:
+    """A tag that sorts by UTC time and that no other run shares."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def write_per_trial(df: DataFrame, path: str, run_tag: str, fmt: str = "parquet") -> None:
     """Append a report under ``trial=<t>/run_tag=<tag>``; readers take each trial's latest tag.
 

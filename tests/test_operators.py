@@ -332,7 +332,7 @@ def test_forward_merge_reads_only_the_file_quarters(spark, tmp_path):
     assert [r["qidx"] for r in touched.collect()] == [8094]
 
 
-def test_hot_value_spreads_over_partitions_and_quantiles_hold(spark):
+def test_hot_value_is_counted_before_the_sort_and_quantiles_hold(spark):
     import numpy as np
     # Made-up values: half of them are one hot value, the rest distinct.
     values = [0.0] * 4000 + [float(v) for v in range(1, 4001)]
@@ -340,14 +340,8 @@ def test_hot_value_spreads_over_partitions_and_quantiles_hold(spark):
     probs = [0.25, 0.5, 0.75]
     got = ranking.exact_quantiles(df, "v", probs, ["g"]).first()
     assert [got[f"q_{k}"] for k in range(3)] == pytest.approx(list(np.quantile(values, probs)))
-    # Small test partitions would otherwise be merged into one after the sort.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        placed = ranking.global_positions(df.select("g", F.col("v").alias("_v")), ["g", "_v"], "_pos",
-                                          spread_ties=True)
-        hot = placed.filter(F.col("_v") == 0).select(F.spark_partition_id().alias("p")).distinct().count()
-    finally:
-        spark.conf.set(key, before)
-    assert hot > 1
+    # Equal values are one row with a count before the sort, so none of them can fill a partition.
+    counted = df.groupBy("g", "v").count()
+    placed = ranking.global_positions(counted, ["g", "v"], "pos", rows_col="count")
+    positions = {r["v"]: r["pos"] for r in placed.collect()}
+    assert positions == {0.0: 0, **{float(v): 3999 + v for v in range(1, 4001)}}
