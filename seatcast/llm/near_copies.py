@@ -36,7 +36,11 @@ LARGEST_LIGHT = 64
 # Rows of three longs that may be broadcast.
 BROADCAST_LISTS = 2_000_000
 
-FEATURES = "doc_id long, n_shingles int, low long, high long, tokens array<long>, sketch binary"
+# A bitmap of 64 bits per column with a bit set for each shingle: narrow enough to sit in every list entry.
+DIGEST = ["bits_0", "bits_1", "bits_2", "bits_3"]
+
+FEATURES = ("doc_id long, n_shingles int, low long, high long, tokens array<long>, sketch binary, "
+            + ", ".join(f"{c} long" for c in DIGEST))
 
 
 def common_shingles(texts: DataFrame, share: float = COMMON_SHARE) -> np.ndarray:
@@ -103,14 +107,16 @@ def _features(common: np.ndarray, percent: int):
                 high.append(int(np.bitwise_xor.reduce(found * (found | np.uint64(1)))) if len(found) else 0)
                 tokens.append(prefix(found))
                 sketches.append(sketch(found))
+            digests = np.stack([digest(found) for found in sets])
             ends = np.append(0, np.cumsum([len(t) for t in tokens])).astype(np.int32)
             flat = np.concatenate(tokens).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(sizes.astype(np.int32)),
                 pa.array(np.array(low, dtype=np.uint64).view(np.int64)),
                 pa.array(np.array(high, dtype=np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "low", "high", "tokens", "sketch"])
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(sketches, pa.binary()),
+                *[pa.array(column) for column in digests.T]],
+                ["doc_id", "n_shingles", "low", "high", "tokens", "sketch", *DIGEST])
 
     def prefix(found: np.ndarray) -> np.ndarray:
         """The first shingles in the global order: rare ones by hash, then common ones by count."""
@@ -133,6 +139,13 @@ def sketch(found: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def digest(found: np.ndarray) -> np.ndarray:
+    """The bitmap of the ``DIGEST`` columns."""
+    bits = np.zeros(64 * len(DIGEST), dtype=bool)
+    bits[((found >> np.uint64(32)) & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def could_link(size_a: int, sketch_a: bytes, size_b: int, sketch_b: bytes, percent: int) -> bool:
     """False only if the bitmaps prove that too few shingles are shared."""
     a, b = np.frombuffer(sketch_a, dtype=np.uint8), np.frombuffer(sketch_b, dtype=np.uint8)
@@ -205,33 +218,38 @@ def confirm(pairs: DataFrame, features: DataFrame, texts: DataFrame, percent: in
                   .mapInArrow(linked, "a long, b long").distinct(), "confirmed-links")
 
 
-def _open_pairs(members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different components that share a list and may link by size.
+def _open_pairs(members: DataFrame, joined: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different components that share a list and may link.
 
-    A list's documents outside its main component are matched with whole components first
-    and with their documents after that, so a pair that shares many lists is built once,
-    and documents of one component are never compared with each other.
+    A list's documents outside its main component meet the list's other components, so
+    documents of one component are never compared with each other.  Two bounds on the
+    number of shared shingles apply inside the join: at the first one they share, no more
+    can follow than either set has left, and a shingle whose bit the other set lacks is
+    not shared.
     """
     members = members.select("key", "doc", "size", "place").join(
         broadcast_checked(joined.withColumnRenamed("node", "doc")), "doc", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "doc")), "members")
-    inside = stored(members.groupBy("key", "component").agg(
-        F.count("*").alias("rows"), F.min("size").alias("smallest"), F.max("size").alias("largest")), "list-components")
-    mixed = (inside.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"),
-                                       F.count("*").alias("components")).filter("components > 1"))
-    mixed = broadcast_checked(stored(mixed.select("key", "main"), "mixed-lists"), BROADCAST_LISTS)
-    strays = stored(members.withColumnRenamed("component", "own").join(mixed, "key").filter("own <> main"), "strays")
-    others = inside.join(mixed.select("key"), "key").withColumnRenamed("key", "other_key")
-    fits = ((F.col("component") != F.col("own"))
-            & ((F.col("component") == F.col("main")) | (F.col("own") < F.col("component")))
-            & (F.col("size") * 100 >= F.col("smallest") * percent) & (F.col("largest") * 100 >= F.col("size") * percent)
-            & ((F.col("size") - F.col("place")) * (100 + percent) >= (F.col("size") + F.col("smallest")) * percent))
-    near = (strays.join(others, (F.col("key") == F.col("other_key")) & fits)
-            .select("doc", "size", "component").distinct())
-    members = members.select(F.col("doc").alias("other"), F.col("size").alias("other_size"), "component").distinct()
-    sizes_fit = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    return near.join(members, "component").filter(sizes_fit).select(
-        F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    members = members.withColumn("component", F.coalesce("component", "doc"))
+    mixed = (members.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+             .filter("components > 1").drop("components"))
+    mixed = broadcast_checked(stored(mixed, "mixed-lists"), BROADCAST_LISTS)
+    digests = features.select(F.col("doc_id").alias("doc"), *DIGEST)
+    members = stored(members.join(mixed, "key").join(digests, "doc"), "mixed-members")
+    strays = members.filter("component <> main").alias("a")
+
+    def only(one: str, two: str):
+        return sum(F.bit_count(F.col(f"{one}.{c}").bitwiseAND(F.bitwise_not(f"{two}.{c}"))) for c in DIGEST)
+
+    def enough(left_a, left_b):
+        return F.least(left_a, left_b) * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
+
+    may_link = ((F.col("a.key") == F.col("b.key"))
+                & ((F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component")))
+                & enough(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+                & enough(F.col("a.size") - only("a", "b"), F.col("b.size") - only("b", "a")))
+    return strays.join(members.alias("b"), may_link).select(
+        F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
@@ -264,7 +282,7 @@ def near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     stars = members.select(F.explode(F.array("least", "most")).alias("a"), F.col("doc").alias("b")).filter("a <> b")
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     joined = components(confirm(stars, distinct, texts, percent))
-    late = confirm(_open_pairs(members, joined, percent), distinct, texts, percent)
+    late = confirm(_open_pairs(members, joined, distinct, percent), distinct, texts, percent)
     if late.count():
         joined = components(joined.toDF("a", "b").union(late))
 
