@@ -140,13 +140,13 @@ def write_analysis(analysed: DataFrame, runs: DataFrame, out_dir: str, run_tag:
     The analysed rows are written once; segment errors are computed from this
     run's written rows (read back with the run tag, so only its partitions are read).
     """
-    stores.write_per_trial(analysed, f"{out_dir}/analysed_rows", run_tag)
+    stores.write_per_trial(analysed, f"{out_dir}/analysed_rows", run_tag, trials=runs)
     written = analysed.sparkSession.read.parquet(f"{out_dir}/analysed_rows") \
         .filter(F.col("run_tag") == run_tag).drop("run_tag")
-    stores.write_per_trial(ana.segment_errors(written), f"{out_dir}/segment_errors", run_tag)
+    stores.write_per_trial(ana.segment_errors(written), f"{out_dir}/segment_errors", run_tag, trials=runs)
     trials = runs.filter(F.col("mode") == "backtest").select("run_id", "trial").distinct()
     best = fc.best_routes(runs).join(broadcast_if_small(trials), "run_id")
-    stores.write_per_trial(best, f"{out_dir}/best_routes", run_tag)
+    stores.write_per_trial(best, f"{out_dir}/best_routes", run_tag, trials=runs)
 
 
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -70,6 +70,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder itself, where a later session finds what this one stored.
+
+    Spark gives each session a checkpoint folder of its own below it.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return configured or checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's stored stages, under the shared checkpoint folder."""
     root = spark.conf.get("seatcast.work.dir", None) or checkpoint_root(spark)

@@ -115,7 +115,12 @@ def settings_fingerprint(settings: dict, inputs: dict[str, DataFrame]) -> str:
 
 
 class StageStore:
-    """Prepared stages stored under ``root/<stage>/<fingerprint>``; a match is reused."""
+    """Prepared stages stored under ``root/<stage>/<fingerprint>``; a match is reused.
+
+    Every write goes to a folder of its own, and a record that names the folder follows
+    once the write is complete.  What a killed write left behind has no record, so it is
+    neither reused nor in the way of the next write.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -124,14 +129,20 @@ class StageStore:
         return f"{self.root}/{stage}/{fingerprint}"
 
     def load(self, spark: SparkSession, stage: str, fingerprint: str) -> DataFrame | None:
-        return _try_read(spark, self.path(stage, fingerprint))
+        path = self.path(stage, fingerprint)
+        records = _try_read(spark, f"{path}/complete")
+        found = records.orderBy("folder").first() if records is not None else None
+        return spark.read.parquet(f"{path}/{found['folder']}").select(*found["columns"]) if found else None
 
     def save(self, df: DataFrame, stage: str, fingerprint: str, partition_by: str | None = None) -> DataFrame:
+        spark, path, folder = df.sparkSession, self.path(stage, fingerprint), f"data-{new_run_tag()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(stage, fingerprint))
-        return df.sparkSession.read.parquet(self.path(stage, fingerprint)).select(*df.columns)
+        writer.parquet(f"{path}/{folder}")
+        record = spark.createDataFrame([(folder, df.columns)], "folder string, columns array<string>")
+        record.coalesce(1).write.mode("append").parquet(f"{path}/complete")
+        return spark.read.parquet(f"{path}/{folder}").select(*df.columns)
 
     def reuse_or_build(self, spark: SparkSession, stage: str, fingerprint: str, build,
                        partition_by: str | None = None) -> tuple[DataFrame, bool]:
@@ -147,22 +158,30 @@ def new_run_tag() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def write_per_trial(df: DataFrame, path: str, run_tag: str, fmt: str = "parquet") -> None:
+def write_per_trial(df: DataFrame, path: str, run_tag: str, fmt: str = "parquet",
+                    trials: DataFrame | None = None) -> None:
     """Append a report under ``trial=<t>/run_tag=<tag>``; readers take each trial's latest tag.
 
     A rerun of a trial thereby replaces that trial's earlier output for readers
-    while other trials keep theirs; no earlier file is removed.  ``fmt`` may be
-    ``csv`` (with a header) for people to open.
+    while other trials keep theirs; no earlier file is removed.  ``trials`` names the
+    trials that the run covers, so that one for which the report now has no rows is
+    replaced too.  ``fmt`` may be ``csv`` (with a header) for people to open.
     """
     writer = df.withColumn("run_tag", F.lit(run_tag)).write.mode("append").partitionBy("trial", "run_tag")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
         writer.parquet(path)
+    if trials is not None:
+        covered = trials.select("trial").distinct().withColumn("run_tag", F.lit(run_tag))
+        covered.write.mode("append").parquet(f"{path}-runs")
 
 
 def read_per_trial(spark: SparkSession, path: str) -> DataFrame:
     """The latest written report of every trial (Parquet reports)."""
     rows = spark.read.parquet(path)
-    latest = rows.groupBy("trial").agg(F.max("run_tag").alias("run_tag"))
+    tags, covered = rows.select("trial", "run_tag"), _try_read(spark, f"{path}-runs")
+    if covered is not None:
+        tags = tags.unionByName(covered)
+    latest = tags.groupBy("trial").agg(F.max("run_tag").alias("run_tag"))
     return rows.join(broadcast_if_small(latest), ["trial", "run_tag"], "left_semi").drop("run_tag")

@@ -298,6 +298,26 @@ def test_stage_store_reuses_by_fingerprint(spark, tmp_path):
     assert reused and again.collect() == built.collect()
 
 
+def test_stage_after_a_killed_write(spark, tmp_path):
+    store = stores.StageStore(str(tmp_path / "stages"))
+    (tmp_path / "stages" / "s" / "f" / "data-old" / "_temporary").mkdir(parents=True)
+    (tmp_path / "stages" / "s" / "f" / "complete" / "_temporary").mkdir(parents=True)
+    df = spark.createDataFrame([(2020, 1), (2021, 2)], "year int, seats int")
+    built, reused = store.reuse_or_build(spark, "s", "f", lambda: df, partition_by="year")
+    again, reused_later = store.reuse_or_build(spark, "s", "f", lambda: df, partition_by="year")
+    assert (reused, reused_later) == (False, True)
+    assert built.columns == again.columns == df.columns
+    assert sorted(again.collect()) == sorted(df.collect())
+
+
+def test_report_rewritten_without_rows_replaces_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "report")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "trial int, route string")
+    stores.write_per_trial(df, path, stores.new_run_tag(), trials=df)
+    stores.write_per_trial(df.limit(0), path, stores.new_run_tag(), trials=df.filter("trial = 1"))
+    assert [(r["trial"], r["route"]) for r in stores.read_per_trial(spark, path).collect()] == [(2, "b")]
+
+
 def test_segment_pivot_averages_over_quarters(spark):
     seg = spark.createDataFrame([(1, 8093, "Few", "tiny", 10.0), (1, 8094, "Few", "tiny", 20.0)],
                                 "trial int, qidx int, competition_level string, market_size string, mae double")
