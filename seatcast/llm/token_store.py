@@ -28,8 +28,9 @@ from seatcast.llm.tables import broadcast_checked, read, stored, text_slices, un
 SAMPLE_TEXTS = 2_000
 SAMPLE_CHARS = 2_000
 DICTIONARY_BYTES = 64 << 10
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a task remembers, and words given to the tokenizer at a time.
+REMEMBERED_WORDS = 200_000
+WORD_BATCH = 10_000
 
 STORE_SCHEMA = ("part int, shard int, dictionary string, n_ids long, doc_ids array<long>, ends array<long>, "
                 "payload binary")
@@ -44,7 +45,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each UTF-8 text, and ``end_id`` after them."""
@@ -55,12 +56,14 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = [word for word in distinct if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                                     add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype=self.width)
+        for at in range(0, len(new), WORD_BATCH):
+            part = new[at:at + WORD_BATCH]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part],
+                                                                          add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, dtype=self.width).tobytes()
         pieces = [self.known[word] for word in distinct]
-        lengths = np.array([len(p) for p in pieces], dtype=np.int64)
-        table = np.concatenate([*pieces, np.array([], dtype=self.width)])
+        table = np.frombuffer(b"".join(pieces), dtype=self.width)
+        lengths = np.array([len(p) for p in pieces], dtype=np.int64) // table.itemsize
         starts = np.cumsum(lengths) - lengths
         each = lengths[codes]
         ends = np.cumsum(each)
