@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from seatcast.llm.tables import read, stored
 
 SHARD_ROWS = 4_096
-BLOCK_ROWS = 1_024
+# Queries broadcast at a time: 8 MB for vectors of 64 components.
+BLOCK_ROWS = 16_384
+# Queries that go down a tree together.
+ASKED_TOGETHER = 512
 LEAF_ROWS = 64
 
 
@@ -41,14 +45,18 @@ class VantageTree:
             return rows
         return vantage, radius, self._split(rows[inner]), self._split(rows[~inner])
 
-    def search(self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, count: int,
-               relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows (-1 if none) and distances of each query's nearest vectors with another id, ties to the smaller id."""
-        self.best = np.full((len(queries), count), np.inf)
-        self.rows = np.full((len(queries), count), -1)
-        self.queries, self.query_ids, self.ids, self.stretch = queries, query_ids, ids, 1.0 / relax
-        self._visit(self.root, np.arange(len(queries)))
-        return self.rows, self.best
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, best: np.ndarray, found: np.ndarray,
+               relax: float) -> None:
+        """Put nearer vectors with another id into ``best`` (distances) and ``found`` (ids), ties to the smaller id.
+
+        Both have a row per query, nearest first, with infinite distances where none is
+        known yet.  What earlier trees found prunes this one.
+        """
+        self.ids, self.stretch = ids, 1.0 / relax
+        for at in range(0, len(queries), ASKED_TOGETHER):
+            part = slice(at, at + ASKED_TOGETHER)
+            self.queries, self.query_ids, self.best, self.found = queries[part], query_ids[part], best[part], found[part]
+            self._visit(self.root, np.arange(len(self.queries)))
 
     def _visit(self, node, asking: np.ndarray) -> None:
         if not len(asking):
@@ -73,12 +81,10 @@ class VantageTree:
             distances = np.sqrt(np.einsum("qrd,qrd->qr", gaps, gaps))
             distances[self.query_ids[asking][:, None] == self.ids[part][None, :]] = np.inf
             distances = np.concatenate([self.best[asking], distances], axis=1)
-            found = np.concatenate([self.rows[asking], np.broadcast_to(part, (len(asking), len(part)))], axis=1)
-            found = np.where(np.isinf(distances), -1, found)
-            tie = np.where(found >= 0, self.ids[found], np.iinfo(np.int64).max)
-            order = np.lexsort((tie, distances), axis=1)[:, :self.best.shape[1]]
+            found = np.concatenate([self.found[asking], np.broadcast_to(self.ids[part], (len(asking), len(part)))], axis=1)
+            order = np.lexsort((found, distances), axis=1)[:, :self.best.shape[1]]
             self.best[asking] = np.take_along_axis(distances, order, axis=1)
-            self.rows[asking] = np.take_along_axis(found, order, axis=1)
+            self.found[asking] = np.take_along_axis(found, order, axis=1)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -95,18 +101,19 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """Rows gathered into groups of about ``size`` vectors of equal length, dealt by a hash."""
+    """Rows gathered into groups of about ``size`` vectors of equal length, dealt by a hash of id and values."""
     groups = max(1, -(-rows.count() // size))
-    return (rows.groupBy(F.size("vector").alias("dimensions"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias(group))
+    return (rows.groupBy(F.size("vector").alias("dimensions"), F.pmod(F.xxhash64("id", "vector"), F.lit(groups)).alias(group))
             .agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("vector")).alias("values")))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, relax: float = 1.0) -> DataFrame:
     """The ``count`` nearest vectors of every query by Euclidean distance, nearest first.
 
-    ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``.  Every block of queries
-    meets every shard's tree once, and the shards' results merge by distance, ties going
-    to the smaller id.  ``relax`` = 1 is exact; smaller values prune more.  Rows whose
+    ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``.  Queries are broadcast in
+    blocks of bounded size, so the vectors stay where they are.  A task takes a block
+    through the trees of all its shards and returns one list per query; the tasks' lists
+    merge by distance, ties going to the smaller id.  ``relax`` = 1 is exact; smaller values prune more.  Rows whose
     vector cannot be compared take no part (see ``usable_vectors``), nor do vectors of
     another length than the query's.  Rows that repeat a vector's id and values count once.
     """
@@ -114,26 +121,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, relax: floa
         raise ValueError("relax must be above 0 and at most 1")
     rows = stored(usable_vectors(vectors).distinct(), "vectors")
     asked = stored(usable_vectors(queries).distinct(), "query-vectors")
-    shards = _grouped(rows, "shard", SHARD_ROWS)
+    shards = stored(_grouped(rows, "shard", SHARD_ROWS), "vector-shards")
     blocks = stored(_grouped(asked, "block", BLOCK_ROWS), "query-blocks")
-    number = (blocks.agg(F.max("block")).first()[0] or 0) + 1
     blocks = blocks.select("dimensions", "block", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
-    work = (shards.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long"))))
-            .join(blocks, ["dimensions", "block"]))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = {}  # by vector length, of which a block has one set of queries each
         for batch in batches:
             for row in batch.itertuples():
-                ids, query_ids = np.asarray(row.ids, dtype=np.int64), np.asarray(row.query_ids, dtype=np.int64)
+                ids = np.asarray(row.ids, dtype=np.int64)
+                if row.dimensions not in known:
+                    query_ids = np.array(row.query_ids, dtype=np.int64)
+                    known[row.dimensions] = (np.array(row.query_values, dtype=np.float64).reshape(len(query_ids), -1),
+                                             query_ids, np.full((len(query_ids), count), np.inf),
+                                             np.zeros((len(query_ids), count), dtype=np.int64))
+                queries, query_ids, best, found = known[row.dimensions]
                 tree = VantageTree(np.asarray(row.values, dtype=np.float64).reshape(len(ids), -1))
-                found, distances = tree.search(np.asarray(row.query_values, dtype=np.float64).reshape(len(query_ids), -1),
-                                               query_ids, ids, count, relax)
-                hit = found >= 0
-                yield pd.DataFrame({"query_id": np.repeat(query_ids, hit.sum(axis=1)), "vec_id": ids[found[hit]],
-                                    "score": distances[hit]})
+                tree.search(queries, query_ids, ids, best, found, relax)
+        for _, query_ids, best, found in known.values():
+            hit = np.isfinite(best)
+            yield pd.DataFrame({"query_id": np.repeat(query_ids, hit.sum(axis=1)), "vec_id": found[hit],
+                                "score": best[hit]})
+
+    def answers(block: int) -> DataFrame:
+        asking = F.broadcast(blocks.filter(F.col("block") == block))
+        return shards.join(asking, "dimensions").mapInPandas(search, "query_id long, vec_id long, score double")
 
+    last = blocks.agg(F.max("block")).first()[0] or 0
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (work.mapInPandas(search, "query_id long, vec_id long, score double")
+    return (reduce(DataFrame.union, [answers(block) for block in range(last + 1)])
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 

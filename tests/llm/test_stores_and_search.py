@@ -48,7 +48,8 @@ def plain_nearest(ids, vectors, query, count):
 @pytest.mark.parametrize("relax, least", [(1.0, 1.0), (0.7, 0.9)])
 def test_nearest_against_brute_force(spark, monkeypatch, relax, least):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
-    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(vector_search, "ASKED_TOGETHER", 3)
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(1000, 6)).round(1)
     vectors[100:400] = vectors[100]  # many ties
