@@ -12,6 +12,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ DICTIONARY_BYTES = 64 << 10
 # Words whose ids a task remembers, and words given to the tokenizer at a time.
 REMEMBERED_WORDS = 200_000
 WORD_BATCH = 10_000
+# Bytes of text encoded together, which make one shard.
+SHARD_BYTES = 1 << 20
 
 STORE_SCHEMA = ("part int, shard int, dictionary string, n_ids long, doc_ids array<long>, ends array<long>, "
                 "payload binary")
@@ -73,6 +76,13 @@ class WordEncoder:
         return [np.concatenate([ids[a:b], end]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+@lru_cache(maxsize=1)
+def task_encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share; it runs on the task's own core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(definition)
+
+
 def train_dictionary(texts: DataFrame, definition: str, end_id: int) -> bytes:
     """A zstandard dictionary from the ids of a hash sample of the texts."""
     share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
@@ -96,10 +106,10 @@ def write_store(docs: DataFrame, definition: str, end_id: int = 2) -> tuple[Data
     name = hashlib.sha256(dictionary).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = task_encoder(definition)
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         part = TaskContext.get().partitionId()
-        for shard, rows in enumerate(text_slices(batches)):
+        for shard, rows in enumerate(text_slices(batches, max_bytes=SHARD_BYTES)):
             ids = encoder.encode(rows.column("text").cast(pa.binary()).to_pylist(), end_id)
             frames = [compressor.compress(i.tobytes()) for i in ids]
             yield pa.RecordBatch.from_pylist([{
