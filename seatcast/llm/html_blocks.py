@@ -27,6 +27,11 @@ BOILERPLATE_WORDS = {
     "navigation", "newsletter", "notice", "notices", "popup", "promo", "promoted", "related", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Tags that no class excludes, as a layout's names often stand on them.
+PAGE_TAGS = {"html", "body", "main", "article"}
+# Names of what others wrote, such as replies and advertising; it is not the article, however long it is.
+_FOREIGN = re.compile(r"(?:comments?|disqus|ads?|adverts?|advertisement|advertising|cookies?|consent|promo|sponsor|sponsored)"
+                      r"(?:[-_]?(?:area|banner|body|box|container|list|notice|section|slot|thread|wrapper|[0-9]+))*")
 # Containers that paths are made of; a paragraph or list is part of what a container holds.
 CONTAINER_TAGS = {"article", "body", "center", "div", "main", "section", "table", "td", "tr"}
 # The outermost step of every path, for text outside any container.
@@ -43,34 +48,73 @@ class Block:
     linked: int  # characters inside links
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A path step, the tag and its classes without digits, and whether it marks boilerplate."""
-    names, words = [], set()
+@dataclass
+class _Doubt:
+    """A container whose class, id or role sounds like boilerplate."""
+
+    foreign: bool
+    size: int = 0  # characters of unlinked text inside
+    cleared: bool = False
+
+
+def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, _Doubt | None]:
+    """A path step, the tag and its classes without digits, and a doubt if its names sound like boilerplate."""
+    names, words, foreign = [], set(), False
     for name, value in _ATTRIBUTE.findall(attributes):
         value = html.unescape(value.strip("\"'")).lower()
         words.update(re.split(r"[^a-z]+", value))
+        foreign = foreign or any(_FOREIGN.fullmatch(c) for c in value.split())
         if name.lower() == "class":
             names = sorted({re.sub(r"\d+", "#", c) for c in value.split()})
     # A page's own header is boilerplate; that of an article holds its title.
-    return ".".join([tag, *names]), tag in BOILERPLATE_TAGS or bool(words & BOILERPLATE_WORDS)
+    if in_article:
+        words.discard("header")
+    doubtful = tag not in PAGE_TAGS and tag != "header" and words & BOILERPLATE_WORDS
+    return ".".join([tag, *names]), _Doubt(foreign) if doubtful else None
+
+
+def _without_boilerplate(found: list[tuple[Block, list[_Doubt]]], articles: list[list[_Doubt]]) -> list[Block]:
+    """Blocks outside doubtful containers, after clearing those that hold the article or most of the text.
+
+    ``articles`` has the doubtful containers around each article tag with text.  The
+    articles with the fewest around them are the page's own; others are replies or teasers.
+    """
+    def distance(around: list[_Doubt]) -> tuple[int, int]:
+        return sum(doubt.foreign for doubt in around), len(around)
+
+    nearest = min(map(distance, articles), default=None)
+    for around in articles:
+        if distance(around) == nearest:
+            for doubt in around:
+                doubt.cleared = True
+    total = 0
+    for block, doubts in found:
+        size = max(len(block.text) - block.linked, 0)
+        total += size
+        for doubt in doubts:
+            doubt.size += size
+    return [block for block, doubts in found
+            if all(d.cleared or (2 * d.size > total and not d.foreign) for d in doubts)]
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without boilerplate, scripts, styles and comments.
 
     Character references are decoded, white space inside a block becomes one space, and
-    blocks without text are left out.  Unclosed tags end with their container.
+    blocks without text are left out.  Unclosed tags end with their container.  Names such
+    as "sidebar" exclude a container only if it holds neither the article nor most of the text.
     """
-    found: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, path step, boilerplate
+    found: list[tuple[Block, list[_Doubt]]] = []
+    articles: dict[int, list[_Doubt]] = {}
+    open_tags: list[tuple[str, str, bool, _Doubt | None]] = []  # tag, path step, boilerplate, doubt
     text: list[str] = []
     linked, at = 0, 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece and not any(skip for _, _, skip in open_tags):
+        if piece and not any(skip for _, _, skip, _ in open_tags):
             text.append(piece)
-            if any(tag == "a" for tag, _, _ in open_tags):
+            if any(tag == "a" for tag, *_ in open_tags):
                 linked += len(piece.strip())
 
     def end_block() -> None:
@@ -78,7 +122,12 @@ def blocks(page: str) -> list[Block]:
         # References are decoded once the whole text between tags is known.
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            found.append(Block((PAGE, *(step for tag, step, _ in open_tags if tag in CONTAINER_TAGS)), joined, linked))
+            path = (PAGE, *(step for tag, step, *_ in open_tags if tag in CONTAINER_TAGS))
+            found.append((Block(path, joined, linked), [doubt for *_, doubt in open_tags if doubt]))
+            outer = next((i for i, (tag, *_) in enumerate(open_tags) if tag == "article"), None)
+            if outer is not None:
+                around = [doubt for *_, doubt in open_tags[:outer] if doubt]
+                articles[id(around[-1]) if around else 0] = around
         text.clear()
         linked = 0
 
@@ -94,7 +143,7 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCK_TAGS:
             end_block()
         if match[1]:
-            if any(name == tag for name, _, _ in open_tags):
+            if any(name == tag for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
             continue
@@ -107,18 +156,21 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCK_TAGS:
             while open_tags and _closed_by(open_tags, tag):
                 open_tags.pop()
-        step, skip = _step(tag, match[3])
-        if tag == "header":
-            skip = not any(name in ("article", "main") for name, _, _ in open_tags)
-        open_tags.append((tag, step, skip))
+        in_article = any(name in ("article", "main") for name, *_ in open_tags)
+        step, doubt = _step(tag, match[3], in_article)
+        if tag == "main":
+            for *_, around in open_tags:
+                if around:
+                    around.cleared = True
+        open_tags.append((tag, step, tag in BOILERPLATE_TAGS or (tag == "header" and not in_article), doubt))
     add(page[at:])
     end_block()
-    return found
+    return _without_boilerplate(found, list(articles.values()))
 
 
-def _closed_by(open_tags: list[tuple[str, str, bool]], tag: str) -> bool:
+def _closed_by(open_tags: list[tuple[str, str, bool, _Doubt | None]], tag: str) -> bool:
     """Whether the start of ``tag`` ends the innermost open block (and inline tags inside it)."""
-    for name, _, _ in reversed(open_tags):
+    for name, *_ in reversed(open_tags):
         if name in BLOCK_TAGS:
             return tag in CLOSES.get(name, ())
     return False

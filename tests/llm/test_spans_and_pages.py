@@ -105,3 +105,16 @@ def test_articles_of_a_host(spark, tag):
 def test_blocks_keep_their_containers():
     found = blocks("<body><div class='b a7'><p>One <a>two</a></p></div><td>three")
     assert [(b.path, b.text, b.linked) for b in found] == [(("page", "body", "div.a#.b"), "One two", 3), (("page", "body", "td"), "three", 0)]
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='post right-sidebar'><h1>Title</h1><p>The story.</p><div class='sidebar'>Other</div></body>",
+    "<div id='page' class='has-sidebar'><h1>Title</h1><p>The story.</p><div class='sidebar'>Other</div></div>",
+    "<div class='has-sidebar'><article><div class='article-header'><h1>Title</h1></div><p>The story.</p></article></div>"
+    "<div class='comments'><article>A reply that is far longer than the whole story.</article></div>",
+    "<div class='widget'><main><h1>Title</h1><p>The story.</p></main></div><div class='share'>Share</div>",
+    "<article><h1>Title</h1><p>The story.</p></article><div class='ad'>An offer longer than the whole story.</div>",
+    "<div class='post'><h1>Title</h1><p>The story.</p></div><div id='comments'>A reply longer than the whole story.</div>",
+])
+def test_layout_names_do_not_exclude_the_article(page):
+    assert [b.text for b in blocks(page)] == ["Title", "The story."]
