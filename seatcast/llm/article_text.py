@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatcast.llm.html_blocks import Block, blocks
+from seatcast.llm.html_blocks import PAGE, Block, blocks
 from seatcast.llm.tables import read, stored, text_slices
 
 # A page votes for its best containers; a host keeps its strongest paths in this order.
@@ -34,18 +34,45 @@ def score_containers(found: list[Block]) -> dict[tuple[str, ...], float]:
     return scores
 
 
+def whole_article(found: list[Block], best: tuple[str, ...]) -> tuple[str, ...]:
+    """The container around ``best`` that also holds the article's other parts, such as its headline.
+
+    An enclosing article or main tag is taken as it stands; main also around an article
+    whose headline lies beside it.  Otherwise each level outwards that adds unlinked text is
+    taken.  The page itself is taken only for text that lies directly in it, since its other
+    containers are the site's.
+    """
+    tags = [step.split(".")[0] for step in best]
+    own = {block.path for block in found if len(block.text) > 2 * block.linked}
+    outer = tags.index("main") if "main" in tags else None
+    if "article" in tags:
+        inner = tags.index("article")
+        return best[:outer + 1] if outer is not None and best[:outer + 1] in own else best[:inner + 1]
+    if outer is not None:
+        return best[:outer + 1]
+    taken = best
+    for depth in range(len(best) - 1, 0, -1):
+        around = best[:depth]
+        adds = around in own if tags[depth - 1] in (PAGE, "body") else any(
+            path[:depth] == around and path[:len(taken)] != taken for path in own)
+        if adds:
+            taken = around
+    return taken
+
+
 def votes(pages: DataFrame) -> DataFrame:
-    """``host``, ``path`` and ``score`` of the best container of each page, scores adding up to 1 a page."""
+    """``host``, ``path`` and ``score`` of each page's article: the share of the page's scores that its best container has."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
             hosts, paths, shares = [], [], []
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                scores = score_containers(blocks(page or ""))
+                found = blocks(page or "")
+                scores = score_containers(found)
                 if scores:
                     best = max(scores, key=lambda path: (scores[path], path))
                     hosts.append(host)
-                    paths.append(SEPARATOR.join(best))
+                    paths.append(SEPARATOR.join(whole_article(found, best)))
                     shares.append(scores[best] / (sum(scores.values()) or 1.0))
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
                                               pa.array(shares, pa.float64())], ["host", "path", "score"])
@@ -68,8 +95,9 @@ def article(found: list[Block], paths: list[str]) -> str:
     own = score_containers(found)
     if not own:
         return ""
-    wanted = next((p for p in (tuple(path.split(SEPARATOR)) for path in paths) if p in own),
-                  max(own, key=lambda path: (own[path], path)))
+    wanted = next((p for p in (tuple(path.split(SEPARATOR)) for path in paths) if p in own), None)
+    if wanted is None:
+        wanted = whole_article(found, max(own, key=lambda path: (own[path], path)))
     return "\n".join(b.text for b in found if b.path[:len(wanted)] == wanted)
 
 

@@ -118,3 +118,17 @@ def test_blocks_keep_their_containers():
 ])
 def test_layout_names_do_not_exclude_the_article(page):
     assert [b.text for b in blocks(page)] == ["Title", "The story."]
+
+
+STORY = "A long story. " * 20
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><h1>Title</h1><div class='entry'><div class='text'>{STORY}</div></div></article><div>Site</div>",
+    f"<main><h1>Title</h1><article><p>{STORY}</article></main><div>Site</div>",
+    f"<body><div class='content'><h1>Title</h1><div><div class='part'>{STORY}</div></div></div><div>Site</div></body>",
+    f"<article><p>Title</p><table><tr><td>{STORY}</td></tr></table></article><p>Site</p>",
+    f"<body><h1>Title</h1><table><tr><td>{STORY}</td></tr></table></body>",
+])
+def test_article_keeps_text_beside_its_longest_part(page):
+    assert article_text.article(blocks(page), []) == f"Title\n{STORY.strip()}"
