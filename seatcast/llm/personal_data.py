@@ -2,8 +2,9 @@
 
 Four checked formats are always reported.  Beyond them, looser patterns propose spans that
 may overlap, such as an address with a blank before the @ or a number with letters in it.
-Gradient-boosted trees score every proposal by its form and surroundings, and a threshold
-per kind, calibrated on proposals that training did not see, decides which to add.
+Gradient-boosted trees score every proposal by its form, its surroundings and whether it
+passes its kind's check once written in the usual notation.  A threshold per kind,
+calibrated on proposals that training did not see, decides which of those that pass to add.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ STRICT = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 # What may be of a kind in another notation.
+# A dot with a blank only after it ends a sentence, not a part of an e-mail address.
 LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{2,63}(?:\x20?\.\x20?[A-Za-z0-9-]{2,63})+"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{2,63}(?:(?:\x20\.\x20|\x20?\.)[A-Za-z0-9-]{2,63})+"),
     "ip": re.compile(r"[0-9]{1,3}(?:\x20?\.\x20?[0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9]{4}(?:[\x20./_-]{0,2}[0-9]{3,4}){2,4}"),
     "phone": re.compile(r"(?:\+|00|\()[0-9][\x20()./0-9-]{6,20}[0-9]"),
@@ -47,7 +49,7 @@ SAMPLE_SPANS = 20_000
 # An added span is of its kind at least this often among the calibration proposals.
 PRECISION = 0.95
 
-PROPOSALS = "array<struct<rank:int,start:long,end:long,kind:string,checked:boolean,features:array<double>>>"
+PROPOSALS = "array<struct<rank:int,start:long,end:long,kind:string,checked:boolean,valid:boolean,features:array<double>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -65,8 +67,23 @@ def passes(kind: str, match: str) -> bool:
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
 
-def form(kind: str, text: str, start: int, end: int) -> list[float]:
-    """Numbers that describe a span and its surroundings, without its kind's check."""
+def valid(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether a looser spelling stands alone and passes its kind's check once written in the usual notation."""
+    span = text[start:end]
+    if text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum():
+        return False
+    if kind == "email":
+        plain = re.sub(r"[(\[]at[)\]]", "@", span).replace(" ", "")
+        return STRICT[kind].fullmatch(plain) is not None and re.search(r"\.[A-Za-z]{2,}$", plain) is not None
+    if kind == "ip":
+        return passes(kind, span.replace(" ", "")) and not re.match(r"\x20?\.\x20?[0-9]", text[end:end + 4])
+    if kind == "phone":
+        return span.count("(") == span.count(")") and passes(kind, re.sub("^00", "+", span))
+    return passes(kind, span)
+
+
+def form(kind: str, text: str, start: int, end: int, right: bool) -> list[float]:
+    """Numbers that describe a span and its surroundings, and whether it is ``right`` by its kind's check."""
     span, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
     digits = sum(c.isdigit() for c in span)
     runs = [len(r) for r in re.findall(r"[0-9]+", span)] or [0]
@@ -75,7 +92,7 @@ def form(kind: str, text: str, start: int, end: int) -> list[float]:
         *[float(kind == k) for k in KINDS], float(len(span)), float(digits), float(len(runs)), float(max(runs)),
         float(min(runs)), float(span.count(" ")), float(span.count(".")), float(span.count("-")), float("@" in span),
         float(span[0] == "+"), float("(" in span), float(before[-1:].isalnum()), float(after[:1].isalnum()),
-        float(sum(c.isdigit() for c in around)), float(any(w in around for w in WORDS[kind])),
+        float(sum(c.isdigit() for c in around)), float(any(w in around for w in WORDS[kind])), float(right),
     ]
 
 
@@ -98,21 +115,22 @@ def propose(text: str) -> list[dict]:
             if at == len(strict) or strict[at][0] >= end:
                 found.append((rank, start, end, kind, False))
         found += [(rank, start, end, kind, True) for start, end in strict]
-    return [{"rank": r, "start": s, "end": e, "kind": k, "checked": c, "features": form(k, text, s, e)}
-            for r, s, e, k, c in sorted(found)]
+    judged = [(*span, span[4] or valid(span[3], text, span[1], span[2])) for span in sorted(found)]
+    return [{"rank": r, "start": s, "end": e, "kind": k, "checked": c, "valid": v, "features": form(k, text, s, e, v)}
+            for r, s, e, k, c, v in judged]
 
 
 def fit_trees(proposals: DataFrame) -> tuple[PipelineModel | None, dict[str, float]]:
-    """Boosted trees that tell checked spans from other proposals by form, and a threshold per kind.
+    """Boosted trees that tell valid spans from other proposals, and a threshold per kind.
 
     The trees learn from half of a hash sample; thresholds come from the other half: the
-    lowest score from which on ``PRECISION`` of a kind's proposals are checked ones.  A
-    kind that reaches it nowhere, and every kind if only one class occurs, adds nothing.
+    lowest score from which on ``PRECISION`` of a kind's proposals are valid.  A
+    kind that reaches it nowhere adds nothing.  There are no trees if only one class occurs.
     """
     share = min(1.0, SAMPLE_SPANS / max(1, proposals.count()))
     place = unit_hash("doc_id", "body_hash", "kind", "start", F.lit("trees"))
     sample = stored(proposals.withColumn("place", place).filter(F.col("place") < share).select(
-        "kind", F.col("checked").cast("double").alias("label"), (F.col("place") * 2 < share).alias("learn"),
+        "kind", F.col("valid").cast("double").alias("label"), (F.col("place") * 2 < share).alias("learn"),
         array_to_vector("features").alias("features")), "tree-sample")
     learn = sample.filter("learn")
     if learn.select("label").distinct().count() < 2:
@@ -147,19 +165,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                                              ["doc_id", "body_hash", "spans"])
 
     kind = pa.list_(pa.struct([("rank", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()),
-                               ("checked", pa.bool_()), ("features", pa.list_(pa.float64()))]))
+                               ("checked", pa.bool_()), ("valid", pa.bool_()),
+                               ("features", pa.list_(pa.float64()))]))
     text = F.coalesce("text", F.lit(""))
     scanned = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("body_hash"),
                                  text.alias("text"))
                      .mapInArrow(scan, f"doc_id long, body_hash long, spans {PROPOSALS}"), "proposals")
     proposals = scanned.select("doc_id", "body_hash", F.inline("spans"))
     model, thresholds = fit_trees(proposals)
-    chosen = F.col("checked")
+    # Without trees all proposals are valid or none is.
+    chosen = F.col("checked") if model is not None else F.col("valid")
     if model is not None and thresholds:
         proposals = model.transform(proposals.withColumn("features", array_to_vector("features")))
         score = vector_to_array("probability")[1]
         for name, least in thresholds.items():
-            chosen = chosen | ((F.col("kind") == name) & (score >= least))
+            chosen = chosen | ((F.col("kind") == name) & F.col("valid") & (score >= least))
     spans = proposals.filter(chosen).select(
         "doc_id", "body_hash", F.struct("rank", "start", "end", "kind", "checked").alias("span"))
 

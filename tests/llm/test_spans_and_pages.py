@@ -75,6 +75,29 @@ def test_checked_personal_data(spark):
     assert found[50]["spans"] == found[51]["spans"] == ""
 
 
+OTHER_SPELLINGS = {
+    "email": ("name (at) host.com", "apples @ 12.50"), "ip": ("10 . 0 . 0 . 1", "10 . 0 . 256 . 1"),
+    "card": ("4111/1111/1111/1111", "4111/1111/1111/1112"), "phone": ("(555) 123-4567", "(555) 12-34"),
+}
+
+
+@pytest.mark.parametrize("kind", personal_data.KINDS)
+def test_other_spellings_are_judged_by_their_usual_form(kind):
+    for value, right in zip(OTHER_SPELLINGS[kind], (True, False)):
+        found = [s for s in personal_data.propose(f"see {value}. Then") if s["kind"] == kind]
+        assert [(s["start"], s["end"]) for s in found if s["valid"]] == ([(4, 4 + len(value))] if right else [])
+        assert not any(s["checked"] for s in found)
+
+
+def test_other_spellings_are_found_and_near_misses_are_not(spark):
+    texts = [f"see {value} now" for pair in OTHER_SPELLINGS.values() for value in pair] + ["call 0049 30 1234567 now"]
+    rows = [(i, texts[i % len(texts)]) for i in range(20 * len(texts))]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for row in got:
+        at = row["doc_id"] % len(texts)
+        assert bool(row["spans"]) == (at % 2 == 0), (texts[at], row["spans"])
+
+
 def test_threshold_is_the_lowest_precise_score():
     rows = pd.DataFrame({"score": [0.9] * 19 + [0.8, 0.7, 0.7], "label": [1.0] * 19 + [0.0, 0.0, 0.0]})
     assert personal_data.threshold(rows) == 0.8
