@@ -44,7 +44,7 @@ WORDS = {
     "card": ("card", "visa", "credit", "pay"), "phone": ("phone", "tel", "call", "fax", "mobile"),
 }
 CONTEXT = 24  # characters looked at on either side
-# Training and calibration together read about this many proposals, picked by a hash.
+# The trees learn from about this many proposals, picked by a hash, and at most half of all.
 SAMPLE_SPANS = 20_000
 # An added span is of its kind at least this often among the calibration proposals.
 PRECISION = 0.95
@@ -120,35 +120,41 @@ def propose(text: str) -> list[dict]:
             for r, s, e, k, c, v in judged]
 
 
-def fit_trees(proposals: DataFrame) -> tuple[PipelineModel | None, dict[str, float]]:
-    """Boosted trees that tell valid spans from other proposals, and a threshold per kind.
-
-    The trees learn from half of a hash sample; thresholds come from the other half: the
-    lowest score from which on ``PRECISION`` of a kind's proposals are valid.  A
-    kind that reaches it nowhere adds nothing.  There are no trees if only one class occurs.
-    """
-    share = min(1.0, SAMPLE_SPANS / max(1, proposals.count()))
-    place = unit_hash("doc_id", "body_hash", "kind", "start", F.lit("trees"))
-    sample = stored(proposals.withColumn("place", place).filter(F.col("place") < share).select(
-        "kind", F.col("valid").cast("double").alias("label"), (F.col("place") * 2 < share).alias("learn"),
-        array_to_vector("features").alias("features")), "tree-sample")
-    learn = sample.filter("learn")
-    if learn.select("label").distinct().count() < 2:
-        return None, {}
-    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=11, cacheNodeIds=False).fit(learn.coalesce(4))
-    model = PipelineModel([trees])
-    tested = (model.transform(sample.filter("NOT learn"))
-              .select("kind", "label", vector_to_array("probability")[1].alias("score")).toPandas())
-    return model, {kind: found for kind, rows in tested.groupby("kind") if (found := threshold(rows)) is not None}
+def fit_trees(proposals: DataFrame, learn: Column) -> PipelineModel | None:
+    """Boosted trees that tell valid spans from other proposals, from the rows to ``learn``; none if these are all alike."""
+    sample = stored(proposals.filter(learn).select(
+        "kind", F.col("valid").cast("double").alias("label"), array_to_vector("features").alias("features")), "tree-sample")
+    if sample.select("label").distinct().count() < 2:
+        return None
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=11, cacheNodeIds=False).fit(sample.coalesce(4))
+    return PipelineModel([trees])
 
 
 def threshold(rows: pd.DataFrame) -> float | None:
-    """The lowest score above which labels are 1 often enough; equal scores stay together."""
-    by_score = rows.groupby("score")["label"].agg(["sum", "count"]).sort_index(ascending=False).cumsum()
-    good = by_score.index[by_score["sum"] >= PRECISION * by_score["count"]]
+    """The lowest score above which labels are 1 often enough; equal scores stay together.
+
+    A row is one proposal, or ``count`` proposals of which ``label`` are valid.
+    """
+    by_score = (rows.assign(count=rows.get("count", 1)).groupby("score")[["label", "count"]].sum()
+                .sort_index(ascending=False).cumsum())
+    good = by_score.index[by_score["label"] >= PRECISION * by_score["count"]]
     return float(good.min()) if len(good) else None
 
 
+def thresholds(scored: DataFrame) -> dict[str, float]:
+    """Each kind's threshold from all proposals that training did not see.
+
+    A kind so rare that those give none is calibrated on all its proposals.
+    """
+    counts = scored.groupBy("kind", "learn", "score").agg(
+        F.sum(F.col("valid").cast("long")).alias("label"), F.count(F.lit(1)).alias("count")).toPandas()
+    found = {}
+    for kind, rows in counts.groupby("kind"):
+        least = threshold(rows[~rows["learn"]])
+        found[kind] = threshold(rows) if least is None else least
+    return {kind: least for kind, least in found.items() if least is not None}
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data of every text, one row per document.
 
@@ -172,14 +178,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                                  text.alias("text"))
                      .mapInArrow(scan, f"doc_id long, body_hash long, spans {PROPOSALS}"), "proposals")
     proposals = scanned.select("doc_id", "body_hash", F.inline("spans"))
-    model, thresholds = fit_trees(proposals)
-    # Without trees all proposals are valid or none is.
+    share = min(0.5, SAMPLE_SPANS / max(1, proposals.count()))
+    learn = unit_hash("doc_id", "body_hash", "kind", "start", F.lit("trees")) < share
+    model = fit_trees(proposals, learn)
+    # Without trees the check alone decides.
     chosen = F.col("checked") if model is not None else F.col("valid")
-    if model is not None and thresholds:
-        proposals = model.transform(proposals.withColumn("features", array_to_vector("features")))
-        score = vector_to_array("probability")[1]
-        for name, least in thresholds.items():
-            chosen = chosen | ((F.col("kind") == name) & F.col("valid") & (score >= least))
+    if model is not None:
+        # Rounding bounds the number of distinct scores that are counted.
+        score = F.round(vector_to_array("probability")[1], 4)
+        proposals = stored(model.transform(proposals.withColumn("learn", learn).withColumn(
+            "features", array_to_vector("features"))).select(
+            "doc_id", "body_hash", "rank", "start", "end", "kind", "checked", "valid", "learn", score.alias("score")),
+            "scored-proposals")
+        for name, least in thresholds(proposals).items():
+            chosen = chosen | ((F.col("kind") == name) & F.col("valid") & (F.col("score") >= least))
     spans = proposals.filter(chosen).select(
         "doc_id", "body_hash", F.struct("rank", "start", "end", "kind", "checked").alias("span"))
 

@@ -98,6 +98,14 @@ def test_other_spellings_are_found_and_near_misses_are_not(spark):
         assert bool(row["spans"]) == (at % 2 == 0), (texts[at], row["spans"])
 
 
+def test_a_rare_kind_is_found_in_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE_SPANS", 60)
+    rows = [(i, f"see {OTHER_SPELLINGS['card'][i % 2]} now") for i in range(1200)]
+    rows += [(2000, "see name (at) host.com now"), (2001, "see apples @ 12.50 now")]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["spans"] for r in got.filter("doc_id >= 2000").collect()} == {2000: "email:4:22", 2001: ""}
+
+
 def test_threshold_is_the_lowest_precise_score():
     rows = pd.DataFrame({"score": [0.9] * 19 + [0.8, 0.7, 0.7], "label": [1.0] * 19 + [0.0, 0.0, 0.0]})
     assert personal_data.threshold(rows) == 0.8
