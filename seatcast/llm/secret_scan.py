@@ -1,8 +1,8 @@
 """Find credentials in texts, and tell live-looking ones from widely copied examples.
 
-Patterns give the spans.  A credential that many owners hold is an example or a test
-value that was copied around; one that only its owner's texts hold, and that looks
-random, may be live.  All of it runs as built-in column functions.
+Patterns give the spans.  A credential that many owners or many repositories hold is an
+example or a test value that was copied around; one that only a few of its owner's
+repositories hold, and that looks random, may be live.  All of it runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ ANY_PATTERN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA
                r"""|[A-Za-z0-9+/_-]{20}""")
 # A value that more owners than this hold is an example.
 MAX_OWNERS = 2
+# So is one in more repositories than this, even of a single owner.
+MAX_REPOSITORIES = 10
 # A random value has at least this many different characters.
 MIN_DISTINCT = 10
 BLOCK = 500
@@ -89,13 +91,14 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Secrets of every text, one row per document.
 
     ``spans`` lists kind:start:end of the base patterns' spans and of free-standing
-    random strings that at most ``max_owners`` owners hold.  ``n_live`` counts the spans
-    whose value looks random and is as closely held, ``n_copied`` those whose value more
-    owners hold.  A null text is empty; a null repository or owner is not counted; rows
+    random strings that at most ``max_owners`` owners and ``max_repositories`` repositories
+    hold.  ``n_live`` counts the spans whose value looks random and is as closely held,
+    ``n_copied`` those whose value is held more widely.  ``repositories`` and ``owners`` give
+    how many hold the value of each of ``spans``, in the same order.  A null text is empty; a null repository or owner is not counted; rows
     that repeat a document get equal results; an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
@@ -107,10 +110,11 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
              .filter((F.col("span.kind") != LOOSE_KIND) | F.col("random")).drop("value"))
     found = stored(found, "candidates")
     held = stored(ownership(found), "ownership")
-    copied = F.col("n_owners") > max_owners
+    copied = (F.col("n_owners") > max_owners) | (F.col("n_repositories") > max_repositories)
     judged = (found.join(held, "value_hash").filter((F.col("span.kind") != LOOSE_KIND) | ~copied)
               .select("doc_id", "body_hash", F.struct(
-                  "span.*", copied.alias("copied"), (F.col("random") & ~copied).alias("live")).alias("span")))
+                  "span.*", copied.alias("copied"), (F.col("random") & ~copied).alias("live"),
+                  "n_repositories", "n_owners").alias("span")))
 
     rows = gather(scanned, judged).withColumn("base", F.filter("spans", lambda s: s["kind"] != LOOSE_KIND))
     # A loose string that a base span covers is no span of its own.
@@ -121,7 +125,8 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         "doc_id", *[count_kind(F.col("base"), kind) for kind in BASE_KINDS],
         F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
         count_where(F.col("spans"), lambda s: s["live"]).alias("n_live"),
-        count_where(F.col("spans"), lambda s: s["copied"]).alias("n_copied"))
+        count_where(F.col("spans"), lambda s: s["copied"]).alias("n_copied"),
+        F.col("spans.n_repositories").alias("repositories"), F.col("spans.n_owners").alias("owners"))
 
 
 def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:

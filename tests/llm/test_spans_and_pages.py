@@ -56,6 +56,15 @@ def test_ownership_tells_live_values_from_examples(spark):
         [(i, "", 0, 0) for i in range(5)] + [(10, "loose:4:24", 1, 0)] * 2 + [(None, "assign:0:29", 0, 1)], key=str)
 
 
+def test_a_value_in_many_repositories_of_one_owner_is_copied(spark):
+    example, live = "Zx81kQ0pLm29RtYv73Bn", "Qw47eRt90yUi12oPas56"
+    rows = [(i, f"token={example}", "owner") for i in range(30)] + [(30, f"token={live}", "owner")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: (r["n_live"], r["n_copied"], r["repositories"], r["owners"])
+           for r in secret_scan.scan_secrets(docs).collect()}
+    assert got == {**{i: (0, 1, [30], [1]) for i in range(30)}, 30: (1, 0, [1], [1])}
+
+
 PERSONAL = [
     ("a.b@mail.example.com", "email"), ("x@y", None), ("10.0.255.1", "ip"), ("10.0.256.1", None),
     ("4111 1111 1111 1111", "card"), ("4111 1111 1111 1112", None), ("+1 (437) 555-0689", "phone"), ("+1 23", None),
