@@ -159,9 +159,8 @@ def find_runs(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in zip(*out)],
                                                  ["doc_id", "body_hash", "period", "low", "high"])
 
-    texts = _keyed(docs).filter("text <> ''").dropDuplicates(["doc_id", "body_hash"])
-    spread = texts.mapInArrow(explode, TILE_SCHEMA).repartition("doc_id", "octave", "start")
-    return joined_pieces(spread.mapInArrow(solve, PIECE_SCHEMA))
+    spread = _keyed(docs).mapInArrow(explode, TILE_SCHEMA).repartition("doc_id", "octave", "start")
+    return joined_pieces(spread.mapInArrow(solve, PIECE_SCHEMA).distinct())
 
 
 def joined_pieces(pieces: DataFrame) -> DataFrame:
