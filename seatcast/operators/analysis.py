@@ -8,14 +8,13 @@ one-row-per-trial cut table is broadcast back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions import codes, quarters
 from seatcast.operators.forecasts import BANDS, ape
 from seatcast.operators.ranking import approx_quantiles, exact_quantiles, label_by_cuts
-from seatcast.session import broadcast_if_small
+from seatcast.session import broadcast_if_small, store_once
 from seatcast.sources.schemas import SERIES
 
 ROUTE_KEY = ["trial", "carrier", "route", "qidx"]
@@ -94,17 +93,13 @@ def size_class(rows: DataFrame, approximate: bool = False) -> DataFrame:
     return out.withColumn("market_size", label).drop("q_0", "q_1", "q_2")
 
 
-def classify_routes(folded: DataFrame, approximate: bool = False,
-                    persisted: list[DataFrame] | None = None) -> DataFrame:
+def classify_routes(folded: DataFrame, approximate: bool = False) -> DataFrame:
     """Competitors, competition level, size class and quarter label on each folded route row.
 
-    The folded rows feed two quantile passes and the labelling, so they are
-    persisted (memory and disk) rather than recomputed for each.  When a list
-    is given, the persisted frame is added to it so the caller can release it.
+    The folded rows feed two quantile passes and the labelling, so they are written once
+    and read back rather than recomputed for each.
     """
-    rows = route_competitors(folded).persist(StorageLevel.MEMORY_AND_DISK)
-    if persisted is not None:
-        persisted.append(rows)
+    rows = store_once(route_competitors(folded), "folded-routes")
     out = size_class(competition_class(rows, approximate), approximate)
     return out.withColumn("quarter_label", quarters.qidx_label("qidx"))
 

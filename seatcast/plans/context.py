@@ -1,15 +1,17 @@
 """Shared preparation for jobs that read one data folder.
 
-``Prepared`` builds each derived table lazily, once per job: the current report
-tables, the market panel, the window boundaries and the sample tables.  The
-current tables and the panel feed several actions in one job (fitted
-statistics, samples, reports), so each is written once to a folder of the job's
-own and read back, pruned, from there.  Nothing is cached in the session, so the
-next job sees files that have arrived since.
+``Prepared`` builds each derived table lazily: the current report tables, the market
+panel, the window boundaries and the sample tables.  The current tables and the panel are
+stored stages.  They are kept by the identity of the files they came from, so all jobs over
+the same files share one copy and read only the columns they need, and a job that runs after
+files have arrived or changed builds them anew.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,42 +19,43 @@ from pyspark.sql import functions as F
 
 from seatcast.operators import panel as panel_ops
 from seatcast.operators import windows as win
-from seatcast.session import store_once
-from seatcast.sources import reports
+from seatcast.session import shared_root
+from seatcast.sources import reports, stores
 from seatcast.sources.tables import ReportTables
 
+# Part of every stage's key; raise it when a change to the code changes what a stage holds.
+STAGE_VERSION = 1
+
 
 class Prepared:
     def __init__(self, spark: SparkSession, root: str, settings: win.WindowSettings = win.WindowSettings()):
         self.spark = spark
         self.tables = ReportTables(spark, root)
         self.settings = settings
-        # Frames persisted by operators on this job's behalf, released with the rest.
-        self.persisted: list[DataFrame] = []
+        self.stages = stores.StageStore(f"{shared_root(spark).rstrip('/')}/seatcast-stages")
 
-    @cached_property
-    def perf(self) -> reports.Loaded:
-        return _stored(reports.load_performance(self.tables.perf_reports, self.tables.report_batches), "performance")
+    def _stage(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        files = [stores.files_fingerprint(self.tables.table(t)) for t in (*inputs, "report_batches")]
+        fingerprint = hashlib.sha256(json.dumps([STAGE_VERSION, *files]).encode()).hexdigest()[:24]
+        return self.stages.reuse_or_build(self.spark, name, fingerprint, build)[0]
 
     @cached_property
-    def sched(self) -> reports.Loaded:
-        return _stored(reports.load_schedule_history(self.tables.sched_history, self.tables.report_batches), "schedule")
-
-    @cached_property
-    def forward(self) -> reports.Loaded:
-        return _stored(reports.load_forward_schedule(self.tables.sched_forward, self.tables.report_batches), "forward")
-
-    @property
     def perf_current(self) -> DataFrame:
-        return self.perf.current
+        t = self.tables
+        return self._stage("performance", ["perf_reports"],
+                           lambda: reports.load_performance(t.perf_reports, t.report_batches).current)
 
-    @property
+    @cached_property
     def sched_current(self) -> DataFrame:
-        return self.sched.current
+        t = self.tables
+        return self._stage("schedule", ["sched_history"],
+                           lambda: reports.load_schedule_history(t.sched_history, t.report_batches).current)
 
-    @property
+    @cached_property
     def forward_current(self) -> DataFrame:
-        return self.forward.current
+        t = self.tables
+        return self._stage("forward", ["sched_forward"],
+                           lambda: reports.load_forward_schedule(t.sched_forward, t.report_batches).current)
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -60,7 +63,7 @@ class Prepared:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return store_once(panel_ops.market_features(self.joined), "panel")
+        return self._stage("panel", ["perf_reports", "sched_history"], lambda: panel_ops.market_features(self.joined))
 
     @cached_property
     def last(self) -> int:
@@ -78,12 +81,6 @@ class Prepared:
     def targets(self) -> DataFrame:
         return win.schedule_targets(self.history, self.forward_current, self.bounds, self.settings)
 
-    def release(self) -> None:
-        """Unpersist what operators persisted for this job; later use recomputes it."""
-        for df in self.persisted:
-            df.unpersist()
-        self.persisted.clear()
-
     def training_rows(self, df: DataFrame) -> DataFrame:
         """Rows from the start year through the training boundary."""
         return df.filter((F.col("year") >= self.settings.start_year) & (F.col("qidx") <= self.bounds.train_end))
@@ -98,7 +95,3 @@ class Prepared:
     def forecast_windows(self, extra_arrays: dict[str, str] | None = None) -> DataFrame:
         return win.forecast_windows(self.panel, self.history, self.targets, self.forward_current, self.bounds,
                                     self.settings, extra_arrays=extra_arrays)
-
-
-def _stored(loaded: reports.Loaded, name: str) -> reports.Loaded:
-    return reports.Loaded(store_once(loaded.current, name), loaded.quarantined)

@@ -73,7 +73,8 @@ def latest_versions(rows: DataFrame, keys: list[str], values: list[str]) -> Data
                       F.col("_pick._batch_id").alias("batch_id"))
 
 
-def _prepare(rows: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def good_and_bad(rows: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with their load time and quarter, and the rows set aside."""
     resolved = with_batch_quarter(rows, batches)
     good, bad = split_quarantine(resolved)
     good = good.withColumn("year", quarters.label_year("quarter_label")) \
@@ -82,19 +83,25 @@ def _prepare(rows: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]
     return good, bad
 
 
+def performance_rows(perf: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``good_and_bad``, with the miles of good rows as a number."""
+    good, bad = good_and_bad(perf, batches)
+    return good.withColumn("miles", codes.clean_miles("miles")), bad
+
+
 def load_performance(perf: DataFrame, batches: DataFrame) -> Loaded:
-    """Current performance table: one row per quarter and series, miles parsed."""
-    good, bad = _prepare(perf, batches)
+    """Current performance table: one row per quarter and series."""
+    good, bad = performance_rows(perf, batches)
     current = latest_versions(good, ROW_KEY, ["quarter_label", "year", "quarter", "miles", *MEASURES])
     current = current.select(
         "quarter_label", "year", "quarter", "qidx", *SERIES,
-        codes.clean_miles("miles").alias("miles"), *MEASURES, "batch_id")
+        "miles", *MEASURES, "batch_id")
     return Loaded(current, bad)
 
 
 def load_schedule_history(sched: DataFrame, batches: DataFrame) -> Loaded:
     """Current schedule table: flights, seats and seat miles per quarter and series."""
-    good, bad = _prepare(sched, batches)
+    good, bad = good_and_bad(sched, batches)
     current = latest_versions(good, ROW_KEY, ["quarter_label", "year", "quarter", *SCHEDULE_MEASURES])
     current = current.select("quarter_label", "year", "quarter", "qidx", *SERIES, *SCHEDULE_MEASURES, "batch_id")
     return Loaded(current, bad)
@@ -106,7 +113,7 @@ def load_forward_schedule(fwd: DataFrame, batches: DataFrame) -> Loaded:
     Equal to merging the files one by one in load order (``merge_forward_file``),
     but done as a single aggregation; the file read order does not matter.
     """
-    good, bad = _prepare(fwd, batches)
+    good, bad = good_and_bad(fwd, batches)
     current = latest_versions(good, ROW_KEY, ["quarter_label", *SCHEDULE_MEASURES])
     current = current.select("quarter_label", "qidx", *SERIES, *SCHEDULE_MEASURES, "batch_id")
     return Loaded(current, bad)
@@ -118,7 +125,7 @@ def merge_forward_file(stored: DataFrame, file_rows: DataFrame, batches: DataFra
     ``stored`` has the columns of ``load_forward_schedule``; a row of the file
     replaces the stored row when its batch was loaded later (ties: larger id).
     """
-    good, bad = _prepare(file_rows, batches)
+    good, bad = good_and_bad(file_rows, batches)
     incoming = good.select("qidx", *SERIES, "quarter_label", *SCHEDULE_MEASURES, "batch_id", "loaded_at")
     known = stored.join(_batch_info(batches).select("batch_id", "loaded_at"), "batch_id", "left") \
         .select("qidx", *SERIES, "quarter_label", *SCHEDULE_MEASURES, "batch_id", "loaded_at")
@@ -128,7 +135,7 @@ def merge_forward_file(stored: DataFrame, file_rows: DataFrame, batches: DataFra
 
 def file_quarters(file_rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The distinct quarters (``qidx``) of a file's good rows."""
-    good, _ = _prepare(file_rows, batches)
+    good, _ = good_and_bad(file_rows, batches)
     return good.select("qidx").distinct()
 
 
@@ -144,7 +151,7 @@ def forward_schedule_changes(fwd: DataFrame, batches: DataFrame) -> DataFrame:
     Each file contributes one version per key, chosen by the same rule as
     ``load_forward_schedule`` (so the latest version equals the current table).
     """
-    good, _ = _prepare(fwd, batches)
+    good, _ = good_and_bad(fwd, batches)
     per_file = good.groupBy(*ROW_KEY, "loaded_at", "batch_id").agg(
         F.max(F.struct(*SCHEDULE_MEASURES)).alias("_v")).select(*ROW_KEY, "loaded_at", "batch_id", "_v.seats")
     agg = per_file.groupBy(*ROW_KEY).agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatcast.session import broadcast_if_small
+from seatcast.session import broadcast_if_small, store_once
 
 
 class SchemaMismatch(ValueError):
@@ -34,7 +34,7 @@ def check_same_schema(stored: T.StructType, incoming: T.StructType) -> None:
         raise SchemaMismatch(f"columns differ: stored {a}, incoming {b}")
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -42,7 +42,12 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class ReportStore:
-    """An append-only report table partitioned by batch, with reload retirement."""
+    """An append-only report table partitioned by load and batch, with reload retirement.
+
+    Every append writes to a folder of its own and then notes its batches.  Readers see noted
+    loads only, so a killed append leaves nothing behind that counts, and appending the same
+    files again adds what is missing and nothing twice.
+    """
 
     def __init__(self, root: str, schema: T.StructType | None = None):
         self.root = root.rstrip("/")
@@ -53,48 +58,69 @@ class ReportStore:
         return f"{self.root}/files"
 
     @property
-    def retired_path(self) -> str:
-        return f"{self.root}/retired"
+    def notes_path(self) -> str:
+        return f"{self.root}/notes"
 
     @property
     def schema_path(self) -> str:
         return f"{self.root}/schema"
 
     def stored_schema(self, spark: SparkSession) -> T.StructType | None:
-        df = _try_read(spark, self.schema_path)
+        df = read_if_there(spark, self.schema_path)
         if df is None:
             return None
         return T.StructType.fromJson(json.loads(df.collect()[0]["schema_json"]))
 
+    def _notes(self, spark: SparkSession) -> DataFrame:
+        """What appends did: event ``appended`` or ``retired``, the batch and the load."""
+        found = read_if_there(spark, self.notes_path)
+        return found if found is not None else spark.createDataFrame([], "event string, batch_id long, load string")
+
     def append(self, files: DataFrame, batches: DataFrame) -> None:
-        """Append rows of one or more files; refuse them all, unwritten, on a schema mismatch.
+        """Append rows of the files not appended yet; refuse them all, unwritten, on a schema mismatch.
 
-        ``batches`` describes the appended files; any with ``reload_of`` retire the batch they name.
+        ``files`` must have the columns that its source really holds, not a schema laid over it.
+        ``batches`` describes the files; any with ``reload_of`` retire the batch they name.
         """
         spark = files.sparkSession
         stored = self.stored_schema(spark)
+        check_same_schema(stored or self.schema or files.schema, files.schema)
         if stored is None:
-            expected = self.schema or files.schema
-            check_same_schema(expected, files.schema)
             spark.createDataFrame([(files.schema.json(),)], "schema_json string") \
                 .coalesce(1).write.mode("errorifexists").parquet(self.schema_path)
-        else:
-            check_same_schema(stored, files.schema)
-        files.write.mode("append").partitionBy("batch_id").parquet(self.files_path)
-        retired = batches.filter(F.col("reload_of").isNotNull()) \
-            .select(F.col("reload_of").alias("batch_id"), F.col("batch_id").alias("retired_by"))
-        retired.write.mode("append").parquet(self.retired_path)
-
-    def read(self) -> DataFrame:
-        spark = SparkSession.getActiveSession()
+        notes, load = self._notes(spark), new_run_tag()
+        appended = notes.filter("event = 'appended'").select("batch_id")
+        new = store_once(files.select("batch_id").distinct().join(appended, "batch_id", "left_anti"), "new-batches")
+        if not new.isEmpty():
+            rows = files.join(broadcast_if_small(new), "batch_id", "left_semi").select(files.columns)
+            rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load", "batch_id").parquet(self.files_path)
+        retired = batches.filter(F.col("reload_of").isNotNull()).select(F.col("reload_of").alias("batch_id")).distinct()
+        events = new.select(F.lit("appended").alias("event"), "batch_id").union(
+            retired.select(F.lit("retired"), "batch_id")).join(notes.select("event", "batch_id"), ["event", "batch_id"], "left_anti")
+        store_once(events.withColumn("load", F.lit(load)), "append-notes").coalesce(1) \
+            .write.mode("append").parquet(self.notes_path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of every noted load but those of retired batches."""
         stored = self.stored_schema(spark)
         if stored is None:
             raise FileNotFoundError(f"no report table at {self.root}")
-        rows = spark.read.schema(stored).parquet(self.files_path)
-        retired = _try_read(spark, self.retired_path)
-        if retired is not None:
-            rows = rows.join(broadcast_if_small(retired.select("batch_id").distinct()), "batch_id", "left_anti")
-        return rows.select(*[f.name for f in stored.fields])
+        notes = self._notes(spark)
+        live = notes.filter("event = 'appended'").join(
+            notes.filter("event = 'retired'").select("batch_id"), "batch_id", "left_anti").select("load", "batch_id")
+        schema = T.StructType([*stored.fields, T.StructField("load", T.StringType())])
+        if live.isEmpty():
+            return spark.createDataFrame([], stored)
+        rows = spark.read.schema(schema).parquet(self.files_path)
+        return rows.join(broadcast_if_small(live), ["load", "batch_id"], "left_semi").select(*stored.fieldNames())
+
+
+def files_fingerprint(table: DataFrame) -> str:
+    """A digest of the path, size and change time of every file behind a scan; reads no column."""
+    files = table.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                         .alias("file")).distinct()
+    row = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def content_fingerprint(df: DataFrame) -> tuple[int, int]:
@@ -130,7 +156,7 @@ class StageStore:
 
     def load(self, spark: SparkSession, stage: str, fingerprint: str) -> DataFrame | None:
         path = self.path(stage, fingerprint)
-        records = _try_read(spark, f"{path}/complete")
+        records = read_if_there(spark, f"{path}/complete")
         found = records.orderBy("folder").first() if records is not None else None
         return spark.read.parquet(f"{path}/{found['folder']}").select(*found["columns"]) if found else None
 
@@ -180,7 +206,7 @@ def write_per_trial(df: DataFrame, path: str, run_tag: str, fmt: str = "parquet"
 def read_per_trial(spark: SparkSession, path: str) -> DataFrame:
     """The latest written report of every trial (Parquet reports)."""
     rows = spark.read.parquet(path)
-    tags, covered = rows.select("trial", "run_tag"), _try_read(spark, f"{path}-runs")
+    tags, covered = rows.select("trial", "run_tag"), read_if_there(spark, f"{path}-runs")
     if covered is not None:
         tags = tags.unionByName(covered)
     latest = tags.groupBy("trial").agg(F.max("run_tag").alias("run_tag"))

@@ -13,8 +13,9 @@ from seatcast.sources.schemas import TABLES
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table.  Parquet columns are matched by name; CSV files need a header row.
 
-    Columns absent from a file come back null, extra columns are ignored, and the
-    result always has the declared column order and types.
+    Columns absent from a file come back null, as do values of a CSV file that do not
+    read as their column's type.  Extra columns are ignored, and the result always has
+    the declared column order and types.
     """
     schema = TABLES[name]
     if fmt == "parquet":
@@ -23,7 +24,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
         present = set(raw.columns)
         df = raw.select(*[
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields])
     else:
         raise ValueError(f"unsupported format {fmt!r}")

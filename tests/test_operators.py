@@ -279,11 +279,14 @@ def test_report_store_refuses_mismatch_and_retires_reload(spark, tmp_path):
     wrong = first.withColumnRenamed("miles", "distance")
     with pytest.raises(stores.SchemaMismatch):
         store.append(wrong, batches.filter("batch_id = 2"))
-    assert store.read().count() == 1
+    assert store.read(spark).count() == 1
     reload_ = _perf(spark, [("Q1 2020", "AB", "XXX", "YYY", "1", 2.0, 1.0, 2)])
     store.append(reload_, batches.filter("batch_id = 2"))
-    kept = store.read().collect()
+    kept = store.read(spark).collect()
     assert [(r["batch_id"], r["seats_per_day"]) for r in kept] == [(2, 2.0)]
+    # Repeating an append adds nothing.
+    store.append(first.union(reload_), batches)
+    assert store.read(spark).collect() == kept
 
 
 def test_stage_store_reuses_by_fingerprint(spark, tmp_path):
@@ -346,7 +349,7 @@ def test_forward_merge_reads_only_the_file_quarters(spark, tmp_path):
     # As in the merge, the quarters come from one file of a larger table.
     files = spark.createDataFrame([(8094, 11), (8095, 12)], "qidx int, batch_id bigint")
     held = files.filter(F.col("batch_id") == 11).select("qidx").distinct()
-    touched = loading._read_forward(spark, path, stored.columns).join(F.broadcast(held), "qidx", "left_semi")
+    touched = loading._read_forward(spark, path, stored.schema).join(F.broadcast(held), "qidx", "left_semi")
     plan = touched._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
     assert [r["qidx"] for r in touched.collect()] == [8094]
