@@ -1,8 +1,8 @@
 """Global multi-horizon seat forecaster on Spark ML.
 
 The mean is one ridge ``LinearRegression`` over all series and horizons (the
-features are interacted with the horizon), fitted on ratio labels so that large
-and small routes share the model.  The spread is a regression of the log squared
+features are interacted with the horizon), fitted on changes relative to a route's
+size so that large and small routes share the model.  The spread is a regression of the log squared
 cross-fitted residual on the inputs, so it is positive and varies with the
 input; a single scale factor then calibrates its 95% interval on the same
 residuals.  Fitting is distributed; only coefficients and one
@@ -15,21 +15,22 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.models import features as mf
 from seatcast.operators.windows import WindowSettings
+from seatcast.session import store_once
 from seatcast.sources.schemas import SERIES
 
 KEYS = [*SERIES, "anchor_qidx"]
 SEED = 42
 RIDGE = 1e-4
-# Squared residuals are floored before their logarithm is taken, and predicted
-# log-scale variances are capped (a deviation of 100%).
+# Squared residuals are floored before their logarithm is taken.
 MIN_SQUARED_RESIDUAL = 1e-8
-MAX_VARIANCE = 1.0
+# The mean is refitted this often, each row weighing less the further it lies from the last fit.
+REWEIGHTINGS = 2
+MIN_RESIDUAL = 0.02
 Z95 = 1.96
 # Folds of the cross-fitted residuals that calibrate the spread.
 FOLDS = 2
@@ -56,8 +57,8 @@ def purge_before(windows: DataFrame, first_target: int, settings: WindowSettings
     return windows.filter(F.col("last_target_qidx") < first_target)
 
 
-def training_rows(windows: DataFrame, settings: WindowSettings) -> DataFrame:
-    return mf.with_vector(mf.ratio_label(mf.horizon_rows(windows, settings)), settings)
+def training_rows(windows: DataFrame, settings: WindowSettings, keys: list[str] | None = None) -> DataFrame:
+    return mf.with_vector(mf.change_label(mf.horizon_rows(windows, settings, keys)), settings)
 
 
 def _linear(fs: ForecastSettings) -> LinearRegression:
@@ -66,6 +67,24 @@ def _linear(fs: ForecastSettings) -> LinearRegression:
                             elasticNetParam=fs.elastic_net, solver="normal" if fs.elastic_net == 0 else "auto")
 
 
+def _reweighted(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+    """Rows weighted so that the next fit lowers absolute errors in seats, not squared ones."""
+    away = F.greatest(F.abs(F.col("label") - F.col("ratio")), F.lit(MIN_RESIDUAL))
+    return model.transform(rows).withColumn("weight", F.col("size") / away).drop("ratio")
+
+
+def _fit_mean(rows: DataFrame, fs: ForecastSettings) -> LinearRegressionModel:
+    """Least absolute deviations by reweighted least squares: collapses and restarts do not bend the fit."""
+    model = _linear(fs).fit(rows)
+    for _ in range(REWEIGHTINGS):
+        model = _linear(fs).fit(_reweighted(model, rows))
+    return model
+
+
+def _pred() -> F.Column:
+    return F.greatest(F.col("base") + F.col("size") * F.col("ratio"), F.lit(0.0))
+
+
 def _spread(fs: ForecastSettings) -> LinearRegression:
     """Log-variance regression: the log squared residual on the spread inputs."""
     return LinearRegression(featuresCol="spread_features", labelCol="log_sq_resid", predictionCol="log_variance",
@@ -86,15 +105,10 @@ class SeatForecaster:
         """One row per window and horizon: keys, horizon, target quarter, seats (raw target), pred, std."""
         rows = mf.with_vector(mf.horizon_rows(windows, self.settings), self.settings)
         scored = self.mean.transform(rows)
-        pred = F.col("base") * F.exp(F.col("ratio"))
-        out = scored.withColumn("pred", pred)
+        out = scored.withColumn("pred", _pred())
         if self.spread is not None:
             out = self.spread.transform(mf.spread_vector(out, self.settings))
-            variance = F.least(F.exp("log_variance"), F.lit(MAX_VARIANCE))
-            # The spread scales with the prediction, floored at one seat so it stays positive
-            # for a route whose known seats are 0.
-            size = F.greatest(F.col("pred"), F.lit(1.0))
-            out = out.withColumn("std", F.lit(self.spread_scale) * size * F.sqrt(variance))
+            out = out.withColumn("std", F.lit(self.spread_scale) * F.col("size") * F.exp(F.col("log_variance") / 2))
         else:
             out = out.withColumn("std", F.lit(None).cast("double"))
         target_q = F.col("anchor_qidx") + self.settings.skip + F.col("horizon")
@@ -104,7 +118,7 @@ class SeatForecaster:
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The fitted parameters as a table: model, horizon, feature and value.
 
-        Mean coefficients act on log seat ratios and spread coefficients on the log
+        Mean coefficients act on changes relative to a route's size and spread coefficients on the log
         variance; the spread's calibration factor is the row with feature ``scale``.
         The table has a few rows per horizon, whatever the data size.
         """
@@ -137,24 +151,29 @@ class SeatForecaster:
 def fit_point(windows: DataFrame, settings: WindowSettings = WindowSettings(),
               fs: ForecastSettings = ForecastSettings()) -> SeatForecaster:
     """Mean model only, fitted on every usable window and horizon."""
-    model = _linear(fs).fit(training_rows(windows, settings))
+    model = _fit_mean(store_once(training_rows(windows, settings), "training-rows"), fs)
     return SeatForecaster(model, None, None, settings, fs)
 
 
 def fold_rows(windows: DataFrame, settings: WindowSettings = WindowSettings(), seed: int = SEED) -> DataFrame:
-    """Training rows with the cross-fitting fold of their series (a hash of the key and the seed)."""
-    return training_rows(windows, settings).withColumn(
-        "_fold", F.pmod(F.xxhash64(*SERIES, F.lit(seed)), F.lit(FOLDS)))
-
+    """Training rows with the cross-fitting fold of their series (a hash of the key and the seed).
 
-def _is_cached(df: DataFrame) -> bool:
-    level = df.storageLevel
-    return level.useMemory or level.useDisk
+    They are written once and read back, since every fit reads them several times.  The last
+    target quarter stays with them, so fits as of an earlier quarter can share them.
+    """
+    return store_once(training_rows(windows, settings, [*KEYS, "last_target_qidx"]).withColumn(
+        "_fold", F.pmod(F.xxhash64(*SERIES, F.lit(seed)), F.lit(FOLDS))), "training-rows")
 
 
 def fit_gaussian(windows: DataFrame, settings: WindowSettings = WindowSettings(),
                  fs: ForecastSettings = ForecastSettings()) -> SeatForecaster:
-    """Mean and calibrated, input-dependent spread.
+    """``fit_rows`` on windows."""
+    return fit_rows(fold_rows(windows, settings, fs.seed), settings, fs)
+
+
+def fit_rows(rows: DataFrame, settings: WindowSettings = WindowSettings(),
+             fs: ForecastSettings = ForecastSettings()) -> SeatForecaster:
+    """Mean and calibrated, input-dependent spread from the rows of ``fold_rows``.
 
     Residuals come from cross-fitting: series are split in two folds by a hash of
     their key, and each fold is scored by a mean fitted on the other, so every
@@ -163,13 +182,8 @@ def fit_gaussian(windows: DataFrame, settings: WindowSettings = WindowSettings()
     ``pred +/- 1.96 std`` over all folds to ``coverage``.  The final mean is
     fitted on every window.
     """
-    rows = fold_rows(windows, settings, fs.seed)
-    # A caller fitting several settings on the same rows (a grid search) caches them once;
-    # the cache is released here only if this fit made it.
-    owned = not _is_cached(rows)
-    if owned:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    resid = None
+    mean = _fit_mean(rows, fs)
+    rows, resid = _reweighted(mean, rows), None
     for k in range(FOLDS):
         other = _linear(fs).fit(rows.filter(F.col("_fold") != k))
         part = other.transform(rows.filter(F.col("_fold") == k))
@@ -178,13 +192,9 @@ def fit_gaussian(windows: DataFrame, settings: WindowSettings = WindowSettings()
                                                               F.lit(MIN_SQUARED_RESIDUAL))))
     spread = _spread(fs).fit(mf.spread_vector(resid, settings))
     calib = spread.transform(mf.spread_vector(resid, settings))
-    pred = F.col("base") * F.exp(F.col("ratio"))
-    z = F.abs(F.col("target") - pred) / (pred * F.sqrt(F.least(F.exp("log_variance"), F.lit(MAX_VARIANCE))))
+    z = F.abs(F.col("target") - _pred()) / (F.col("size") * F.exp(F.col("log_variance") / 2))
     q = calib.agg(F.percentile_approx(z, fs.coverage, 10_000)).collect()[0][0]
     scale = float(q) / Z95 if q else 1.0
-    mean = _linear(fs).fit(rows)
-    if owned:
-        rows.unpersist()
     return SeatForecaster(mean, spread, scale, settings, fs)
 
 

@@ -41,6 +41,11 @@ class Boundaries:
     forecast_start: int
     backtest_start: int
 
+    @property
+    def backtest_end(self) -> int:
+        """The last quarter a backtest may see: T - 1, or T when no future quarters are known."""
+        return self.last if self.train_end < self.last else self.last - 1
+
 
 def split_boundaries(last_qidx: int, settings: WindowSettings = WindowSettings()) -> Boundaries:
     L, S, H = settings.input_len, settings.skip, settings.horizon
@@ -71,7 +76,7 @@ def _offsets(col: str, w: Window, offsets: range) -> F.Column:
             items.append(F.col(col))
         else:
             items.append(F.lead(col, k).over(w))
-    return F.array(*items)
+    return F.array(*items) if items else F.array().cast("array<double>")
 
 
 def min_history(perf_current: DataFrame, b: Boundaries, settings: WindowSettings = WindowSettings(),
@@ -81,7 +86,7 @@ def min_history(perf_current: DataFrame, b: Boundaries, settings: WindowSettings
     L, S, H = settings.input_len, settings.skip, settings.horizon
     out = perf_current.groupBy(*series).agg(
         F.sum(((y >= settings.start_year) & (q <= b.train_end)).cast("long")).alias("n_train"),
-        F.sum(((q >= b.backtest_start) & (q < b.last)).cast("long")).alias("n_backtest"),
+        F.sum(((q >= b.backtest_start) & (q <= b.backtest_end)).cast("long")).alias("n_backtest"),
         F.sum((q >= b.forecast_start).cast("long")).alias("n_forecast"))
     return out.select(*series, "n_train", "n_backtest", "n_forecast",
                       (F.col("n_train") >= L + S + H).alias("fit_train"),
@@ -137,20 +142,18 @@ def schedule_targets(hist: DataFrame, forward_current: DataFrame, b: Boundaries,
                      settings: WindowSettings = WindowSettings(), series: list[str] = SERIES) -> DataFrame:
     """The backtest and forecast vectors of ``attach_schedule`` for the series that qualify."""
     H, S = settings.horizon, settings.skip
-    back = attach_schedule(hist.filter("fit_backtest"), forward_current, b.last, b.last + H - 1, "backtest", series)
+    back = attach_schedule(hist.filter("fit_backtest"), forward_current, b.backtest_end + 1, b.backtest_end + H,
+                           "backtest", series)
     fore = attach_schedule(hist.filter("fit_forecast"), forward_current, b.last + 1, b.last + S + H,
                            "forecast", series)
     return back.unionByName(fore)
 
 
-def _slice_windows(panel: DataFrame, eligible: DataFrame, lo: int, hi: int | None, settings: WindowSettings,
+def _slice_windows(panel: DataFrame, eligible: DataFrame, lo: int, hi: int, settings: WindowSettings,
                    value_col: str, series: list[str], with_known: bool,
                    extra_arrays: dict[str, str] | None) -> DataFrame:
     L, S = settings.input_len, settings.skip
-    rows = panel.filter(F.col("qidx") >= lo)
-    if hi is not None:
-        rows = rows.filter(F.col("qidx") < hi)
-    rows = rows.join(eligible.select(*series), series, "left_semi")
+    rows = panel.filter(F.col("qidx").between(lo, hi)).join(eligible.select(*series), series, "left_semi")
     w = series_window(series)
     n = F.count(F.lit(1)).over(Window.partitionBy(*series))
     after = S if with_known else 0
@@ -168,9 +171,9 @@ def _slice_windows(panel: DataFrame, eligible: DataFrame, lo: int, hi: int | Non
 def backtest_windows(panel: DataFrame, hist: DataFrame, targets: DataFrame, b: Boundaries,
                      settings: WindowSettings = WindowSettings(), value_col: str = "seats",
                      series: list[str] = SERIES, extra_arrays: dict[str, str] | None = None) -> DataFrame:
-    """Samples ending before T, known seats from history, raw forward seats as targets."""
+    """Samples ending before T (at T when S = 0), known seats from history, raw forward seats as targets."""
     eligible = hist.filter("fit_backtest")
-    wins = _slice_windows(panel, eligible, b.backtest_start, b.last, settings, value_col, series, True, extra_arrays)
+    wins = _slice_windows(panel, eligible, b.backtest_start, b.backtest_end, settings, value_col, series, True, extra_arrays)
     tgt = targets.filter(F.col("mode") == "backtest").select(*series, F.col("seats").alias("target_seats"))
     return wins.join(tgt, series, "inner")
 
@@ -180,15 +183,51 @@ def forecast_windows(panel: DataFrame, hist: DataFrame, targets: DataFrame, forw
                      series: list[str] = SERIES, extra_arrays: dict[str, str] | None = None) -> DataFrame:
     """Samples ending at T; known seats are the first S forward quarters, which must all be scheduled."""
     S, H = settings.skip, settings.horizon
-    known_ok = forward_current.filter(F.col("qidx").between(b.last + 1, b.last + S) & F.col("seats").isNotNull()) \
-        .groupBy(*series).agg(F.countDistinct("qidx").alias("_k")).filter(F.col("_k") == S).select(*series)
-    eligible = hist.filter("fit_forecast").select(*series).join(known_ok, series, "left_semi")
-    wins = _slice_windows(panel, eligible, b.forecast_start, None, settings, value_col, series, False, extra_arrays)
+    eligible = hist.filter("fit_forecast").select(*series)
+    if S:
+        eligible = eligible.join(scheduled_through(forward_current, b.last, S, series), series, "left_semi")
+    wins = _slice_windows(panel, eligible, b.forecast_start, b.last, settings, value_col, series, False, extra_arrays)
     tgt = targets.filter(F.col("mode") == "forecast").select(
         *series, F.slice("seats", 1, S).alias("known_seats"), F.slice("seats", S + 1, H).alias("target_seats"))
     return wins.join(tgt, series, "inner")
 
 
+def scheduled_through(forward_current: DataFrame, last: int, skip: int, series: list[str] = SERIES) -> DataFrame:
+    """Series with known seats in each of the ``skip`` quarters after ``last``, and those seats."""
+    known = forward_current.filter(F.col("qidx").between(last + 1, last + skip) & F.col("seats").isNotNull())
+    seats = F.array_sort(F.collect_list(F.struct("qidx", "seats")))
+    return known.groupBy(*series).agg(F.transform(seats, lambda x: x["seats"]).alias("known_seats")) \
+        .filter(F.size("known_seats") == skip)
+
+
+def windows_at(panel: DataFrame, origins: list[int], settings: WindowSettings = WindowSettings(),
+               series: list[str] = SERIES) -> DataFrame:
+    """One sample per series and origin quarter, aligned by quarter instead of by row.
+
+    ``input_seats`` are the seats of the L quarters up to the origin, ``known_seats`` of the S
+    after it and ``target_seats`` of the H after those; a target quarter without a row counts
+    as 0 seats.  Only series with a row in every input and known quarter have a sample.
+    """
+    L, S, H = settings.input_len, settings.skip, settings.horizon
+    at = F.array(*[F.lit(o) for o in origins])
+    first, last = F.col("qidx") - (S + H), F.col("qidx") + (L - 1)
+    rows = panel.select(*series, "qidx", "seats",
+                        F.explode(F.filter(at, lambda o: o.between(first, last))).alias("anchor_qidx"))
+
+    def seats_at(step: int) -> F.Column:
+        return F.max(F.when(F.col("qidx") == F.col("anchor_qidx") + step, F.struct("seats")))
+
+    needed, targets = range(1 - L, S + 1), range(S + 1, S + H + 1)
+    found = rows.groupBy(*series, "anchor_qidx").agg(
+        *[seats_at(k).alias(f"_{i}") for i, k in enumerate([*needed, *targets])],
+        F.count_if(F.col("qidx") <= F.col("anchor_qidx") + S).alias("_n")).filter(F.col("_n") == L + S)
+    values = [F.col(f"_{i}.seats") for i in range(L + S)]
+    later = [F.coalesce(F.col(f"_{i}"), F.struct(F.lit(0.0).alias("seats")))["seats"] for i in range(L + S, L + S + H)]
+    none = F.array().cast("array<double>")
+    return found.select(*series, "anchor_qidx", F.array(*values[:L]).alias("input_seats"),
+                        (F.array(*values[L:]) if S else none).alias("known_seats"), F.array(*later).alias("target_seats"))
+
+
 def find_gaps(perf_current: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """The first missing quarter of each gap between adjacent reported quarters."""
     nxt = F.lead("qidx").over(series_window(series))

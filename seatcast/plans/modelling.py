@@ -12,7 +12,7 @@ import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from seatcast.operators import forecasts as fc
 from seatcast.operators import windows as win
 from seatcast.plans import accuracy, preparation
 from seatcast.plans.context import Prepared
-from seatcast.session import work_dir
+from seatcast.session import store_once, work_dir
 from seatcast.sources import stores
 from seatcast.sources.schemas import SERIES
 
@@ -280,31 +280,25 @@ def grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
     """
     p = Prepared(spark, data_dir)
     grid = grid or GRID
-    windows = model_windows(p).persist(StorageLevel.MEMORY_AND_DISK)
-    backtests = p.backtest_windows().persist(StorageLevel.MEMORY_AND_DISK)
+    backtests = store_once(p.backtest_windows(), "backtest-windows")
     names = sorted(grid)
     trials = list(enumerate(itertools.product(*[grid[n] for n in names]), start=1))
-    # Every trial fits on the same fold rows (the seed is not searched); they are cached once for all.
-    shared = fm.fold_rows(windows, p.settings, fm.ForecastSettings().seed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every trial fits on the same rows (the seed is not searched).
+    shared = fm.fold_rows(model_windows(p), p.settings, fm.ForecastSettings().seed)
 
     def run(item: tuple[int, tuple]) -> DataFrame:
         trial, values = item
         settings = fm.ForecastSettings(**dict(zip(names, values)))
-        model = fm.fit_gaussian(windows, p.settings, settings)
+        model = fm.fit_rows(shared, p.settings, settings)
         scored = _latest_by_quarter(model.predict(backtests))
         runs = scored.select(F.lit(trial).cast("bigint").alias("run_id"), F.lit(trial).alias("trial"),
                              F.lit("backtest").alias("mode"), *SERIES, "year", "quarter", "seats", "pred", "std")
         errors = fc.horizon_errors(runs).withColumn("trial", F.lit(trial)) \
             .withColumn("settings", F.lit(str(settings.as_dict())))
-        errors = errors.persist(StorageLevel.MEMORY_AND_DISK)
-        errors.count()
-        return errors
+        return store_once(errors, "trial-errors")
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(trials)))) as pool:
         parts = list(pool.map(inheritable_thread_target(spark)(run), trials))
-    shared.unpersist()
-    windows.unpersist()
-    backtests.unpersist()
     results = functools.reduce(DataFrame.unionByName, parts)
     return results.select("trial", "settings", "horizon", "n", "mae", "rmse", "mape", "mean_std",
                           *[f"band_{b}" for b in fc.BANDS])

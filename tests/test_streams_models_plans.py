@@ -165,14 +165,14 @@ def test_coefficients_reproduce_predictions(spark):
     model = fm.fit_gaussian(windows, settings)
     table = model.coefficients(spark).collect()
     mean = {(r["horizon"], r["feature"]): r["value"] for r in table if r["model"] == "mean"}
-    assert len(mean) == settings.horizon * (1 + len(mf.FEATURES))
+    assert len(mean) == settings.horizon * len(mf.FEATURES)
     assert [r["value"] for r in table if r["feature"] == "scale"] == [model.spread_scale]
     key = ["carrier", "orig", "dest", "anchor_qidx", "horizon"]
     rows = {tuple(r[k] for k in key): r for r in mf.horizon_rows(windows, settings).collect()}
     for r in model.predict(windows).collect():
         x = rows[tuple(r[k] for k in key)]
-        ratio = mean[(r["horizon"], "intercept")] + sum(mean[(r["horizon"], f)] * x[f] for f in mf.FEATURES)
-        assert math.isclose(r["pred"], x["base"] * math.exp(ratio), rel_tol=1e-9)
+        ratio = sum(mean[(r["horizon"], f)] * x[f] for f in mf.FEATURES)
+        assert math.isclose(r["pred"], max(0.0, x["base"] + x["size"] * ratio), rel_tol=1e-9)
 
 
 def test_window_counts_equal_each_sample_table(spark, small_dir):
