@@ -12,12 +12,13 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,17 +26,19 @@ from tokenizers import Tokenizer
 
 from seatcast.llm.tables import read, text_slices
 
-# Chunks, and pieces of chunks, whose ids a worker remembers, and the longest worth remembering.
-REMEMBERED = 300_000
+# Pieces of text whose ids a worker remembers, and the longest worth remembering.
+REMEMBERED = 400_000
 REMEMBERED_LENGTH = 64
-# Bytes of text encoded or decoded together.
+# Bytes of text encoded together, and rows decoded together.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 500
 
-# A chunk is white space and the word after it.  No token holds a word's last character and
-# the white space that follows, so chunks can be encoded on their own.
-CHUNK = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-# White space beyond ASCII, and control characters that only some libraries count as such.
-OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# How byte-level tokenizers split a text: contractions, words, numbers and other signs, each
+# with a space before it, and white space.
+PIECE = regex.compile(r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters that every version of Unicode in use puts in the same class.  The tokenizers
+# library itself splits texts with others.
+UNFAMILIAR = regex.compile(r"[^\x00-\u0557\u2010-\u205e\u3000-\u3029\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3\U0001f300-\U0001f64f]")
 
 
 def byte_characters() -> dict[int, str]:
@@ -48,45 +51,35 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def remembered(known: dict[str, bytes], key: str, find: Callable[[str], bytes]) -> bytes:
-    """The value of ``key``, found only once while it is remembered."""
-    value = known.get(key)
-    if value is None:
-        value = find(key)
-        if len(key) <= REMEMBERED_LENGTH:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            known[key] = value
-    return value
+class PairEncoder(dict):
+    """Encodes and decodes texts by the merges and the vocabulary of a tokenizer definition.
 
-
-class PairEncoder:
-    """Encodes and decodes texts by the merges and the vocabulary of a tokenizer definition."""
+    As a dictionary it holds the ids of the pieces that it remembers, and finds those of others.
+    """
 
     def __init__(self, definition: str):
+        super().__init__()
         model = json.loads(definition)["model"]
-        self.chunks: dict[str, bytes] = {}
-        self.merged: dict[str, bytes] = {}
-        self.vocabulary: dict[str, int] = model["vocab"]
+        vocabulary: dict[str, int] = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         # A merge by rank: its two symbols and what they become; and the rank of each pair.
-        self.merges = [(self.vocabulary[a], self.vocabulary[b], self.vocabulary[a + b]) for a, b in merges]
+        self.merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         self.ranks = {(a, b): rank for rank, (a, b, _) in reversed(list(enumerate(self.merges)))}
         tokenizer = Tokenizer.from_str(definition)
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.added = added
+        self.added = added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") \
             if added else None
+        self.byte_ids = [vocabulary[c] for _, c in sorted(byte_characters().items())]
         bytes_of = {c: b for b, c in byte_characters().items()}
         self.pieces = [b""] * tokenizer.get_vocab_size()
-        for token, i in (self.vocabulary | added).items():
+        for token, i in (vocabulary | added).items():
             known = all(c in bytes_of for c in token)
             self.pieces[i] = bytes(bytes_of[c] for c in token) if known else token.encode()
 
-    def merge(self, piece: str) -> list[int]:
-        """The ids of one piece, which is written in the vocabulary's byte characters."""
-        symbols, ranks, merges = [self.vocabulary[c] for c in piece], self.ranks, self.merges
+    def merge(self, piece: bytes) -> list[int]:
+        """The ids of one piece of text."""
+        symbols, ranks, merges = [self.byte_ids[b] for b in piece], self.ranks, self.merges
         size = len(symbols)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         # An entry is a rank and a place in one number: equal ranks merge from left to right.
@@ -110,17 +103,21 @@ class PairEncoder:
                 heappush(queue, rank * size + h)
         return [s for s in symbols if s >= 0]
 
-    def encode_piece(self, piece: str) -> bytes:
-        return array("i", self.merge(piece)).tobytes()
-
-    def encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([remembered(self.merged, piece, self.encode_piece) for piece, _ in self.split(chunk)])
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.merge(piece.encode())).tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
 
     def encode_plain(self, text: str) -> bytes:
         """Ids of a text without added tokens, as 32-bit integers."""
-        if OTHER_SPACE.search(text):  # white space may then go on beyond a chunk
-            return self.encode_chunk(text)
-        return b"".join([remembered(self.chunks, chunk, self.encode_chunk) for chunk in CHUNK.findall(text)])
+        if UNFAMILIAR.search(text):
+            pieces = [text[start:end] for _, (start, end) in self.split(text)]
+        else:
+            pieces = PIECE.findall(text)
+        return b"".join(map(self.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
         parts = self.added_pattern.split(text) if self.added_pattern else [text]
@@ -171,9 +168,12 @@ def decode(docs: DataFrame, definition: str, ids: str = "ids", text: str = "deco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(definition)
-        for rows in batches:
-            texts = [encoder.decode(found.values.to_pylist() if found.is_valid else []) for found in rows.column(ids)]
-            yield _replaced(rows, text, pa.array(texts, pa.string()))
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                texts = [encoder.decode(found.values.to_numpy().tolist() if found.is_valid else [])
+                         for found in rows.column(ids)]
+                yield _replaced(rows, text, pa.array(texts, pa.string()))
 
     return docs.mapInArrow(run, _with_column(docs, text, T.StringType()))
 
