@@ -87,6 +87,26 @@ def horizon_errors(rows: DataFrame) -> DataFrame:
                       *[f"band_{b}" for b in BANDS])
 
 
+def compare_runs(runs: DataFrame, naive: DataFrame) -> DataFrame:
+    """Errors of each backtest run over the targets that every run predicted.
+
+    ``naive`` has the seats to measure against, by series and ``qidx``.  A target counts if all
+    runs have a prediction and non-zero seats for it and ``naive`` knows it, so a run that
+    leaves out hard routes gains nothing.  ``skill`` is the share of the naive error avoided.
+    """
+    back = with_qidx(runs.filter(F.col("mode") == "backtest"))
+    n_runs = back.agg(F.countDistinct("run_id")).first()[0]
+    usable = back.filter(F.col("pred").isNotNull() & (F.col("seats") != 0))
+    target = [*SERIES, "qidx"]
+    by_all = usable.groupBy(*target).agg(F.countDistinct("run_id").alias("n")).filter(F.col("n") == n_runs)
+    judged = usable.join(by_all.join(naive.filter("naive is not null"), target).select(*target, "naive"), target)
+    away = F.abs(F.col("seats") - F.col("pred"))
+    out = judged.groupBy("run_id", "trial").agg(
+        F.count("*").alias("n"), F.avg(away).alias("mae"), F.sqrt(F.avg(away * away)).alias("rmse"),
+        F.avg(away / F.col("seats") * 100).alias("mape"), F.avg(F.abs(F.col("seats") - F.col("naive"))).alias("naive_mae"))
+    return out.withColumn("skill", F.when(F.col("naive_mae") != 0, 1 - F.col("mae") / F.col("naive_mae")))
+
+
 def best_routes(rows: DataFrame, year: int = 2023, quarters_in: tuple[int, ...] = (1, 2, 3, 4),
                 threshold: float = 5.0) -> DataFrame:
     """Series a backtest run predicted within ``threshold`` percent in every selected quarter."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatcast.functions import codes
 from seatcast.operators import analysis as ana
 from seatcast.operators import forecasts as fc
 from seatcast.plans.context import Prepared
@@ -149,6 +150,26 @@ def write_analysis(analysed: DataFrame, runs: DataFrame, out_dir: str, run_tag:
     stores.write_per_trial(best, f"{out_dir}/best_routes", run_tag, trials=runs)
 
 
+def directed_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The analysis with both directions of a route kept apart; writes its rows and segment errors per trial."""
+    out_dir = out_dir or work_dir(spark, "directed-analysis")
+    runs = _runs(spark, data_dir)
+    rows = ana.union_history(*_history(spark, data_dir)).withColumn("route", codes.directed_route("orig", "dest"))
+    analysed = ana.classify_routes(rows).select(
+        "trial", *SERIES, "route", "qidx", "quarter_label", "seats", "pred", "std", "is_forecast", "competitors",
+        "competition_level", "market_size")
+    write_analysis(analysed, runs, out_dir, stores.new_run_tag())
+    return stores.read_per_trial(spark, f"{out_dir}/analysed_rows").select(*analysed.columns).orderBy(
+        "carrier", "route", "qidx", "trial")
+
+
+def compare_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every backtest run on the forecasts that all of them made, against last year's seats."""
+    p = Prepared(spark, data_dir)
+    year_before = p.panel.select(*SERIES, (F.col("qidx") + 4).alias("qidx"), F.col("seats").alias("naive"))
+    return fc.compare_runs(p.tables.forecast_runs, year_before)
+
+
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole analysis: classify folded route rows, write the three reports per trial, return the rows in order."""
     out_dir = out_dir or work_dir(spark, "analysis")

@@ -34,10 +34,17 @@ class Prepared:
         self.settings = settings
         self.stages = stores.StageStore(f"{shared_root(spark).rstrip('/')}/seatcast-stages")
 
-    def _stage(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    def _fingerprint(self, inputs: list[str], settings: dict | None = None) -> str:
         files = [stores.files_fingerprint(self.tables.table(t)) for t in (*inputs, "report_batches")]
-        fingerprint = hashlib.sha256(json.dumps([STAGE_VERSION, *files]).encode()).hexdigest()[:24]
-        return self.stages.reuse_or_build(self.spark, name, fingerprint, build)[0]
+        return hashlib.sha256(json.dumps([STAGE_VERSION, settings, *files]).encode()).hexdigest()[:24]
+
+    def _stage(self, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+        return self.stages.reuse_or_build(self.spark, name, self._fingerprint(inputs), build)[0]
+
+    def trained(self, train: Callable[[str], object]) -> str:
+        """The folder of the model trained on these files and settings; ``train`` fills it if there is none yet."""
+        inputs = ["perf_reports", "sched_history", "airport_pop", "airport_coords", "airport_coords_extra", "carrier_profiles"]
+        return self.stages.reuse_or_fill(self.spark, "model", self._fingerprint(inputs, self.settings.__dict__), train)
 
     @cached_property
     def perf_current(self) -> DataFrame:

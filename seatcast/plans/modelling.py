@@ -140,19 +140,22 @@ def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return errors
 
 
-def load_for_scoring(p: Prepared, model_dir: str) -> fm.SeatForecaster:
-    """Load the saved model and check the saved vocabulary covers every current series."""
+def load_for_scoring(p: Prepared, model_dir: str | None = None) -> fm.SeatForecaster:
+    """Load a saved model and check the saved vocabulary covers every current series.
+
+    Without ``model_dir`` it is the model trained on the same report files, which is trained
+    and kept for later jobs if there is none yet.
+    """
+    model_dir = model_dir or p.trained(lambda folder: train(p, folder))
     state = load_state(p.spark, f"{model_dir}/state")
     feat.encode_categories(p.perf_current.select(*SERIES).distinct(), state.vocabulary) \
         .agg(F.count(F.lit(1))).collect()
     return fm.SeatForecaster.load(f"{model_dir}/model")
 
 
-def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_windows(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the forecast windows with a saved calibrated model."""
     p = Prepared(spark, data_dir)
-    model_dir = work_dir(spark, "model")
-    train(p, model_dir)
     model = load_for_scoring(p, model_dir)
     return model.predict(p.forecast_windows()).select(*SCORE_COLUMNS, "std")
 
@@ -163,7 +166,8 @@ def _latest_by_quarter(scored: DataFrame) -> DataFrame:
                          quarters.qidx_quarter("target_qidx").alias("quarter"), "seats", "pred", "std")
 
 
-def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       model_dir: str | None = None) -> DataFrame:
     """Whole backtest: score recent windows with the saved model and report accuracy.
 
     Writes horizon errors (series with a zero target left out), the forecast
@@ -171,8 +175,7 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     p = Prepared(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "backtest")
-    train(p, f"{out_dir}/trained")
-    model = load_for_scoring(p, f"{out_dir}/trained")
+    model = load_for_scoring(p, model_dir)
     table = _latest_by_quarter(model.predict(p.backtest_windows()))
     table.write.mode("errorifexists").parquet(f"{out_dir}/forecasts")
     table = spark.read.parquet(f"{out_dir}/forecasts")
@@ -184,12 +187,12 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
-def forecast_next_quarters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_next_quarters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           model_dir: str | None = None) -> DataFrame:
     """Whole forecast: seats for the three quarters after the known schedule, with 95% intervals."""
     p = Prepared(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "forecast")
-    train(p, f"{out_dir}/trained")
-    model = load_for_scoring(p, f"{out_dir}/trained")
+    model = load_for_scoring(p, model_dir)
     table = _latest_by_quarter(model.predict(p.forecast_windows()))
     table = fc.prediction_interval(table).select(*SERIES, "year", "quarter", "pred", "std", "lower", "upper")
     table.write.mode("errorifexists").parquet(f"{out_dir}/forecasts")

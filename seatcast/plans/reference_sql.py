@@ -482,6 +482,34 @@ SELECT trial, metric,
        avg(value) FILTER (WHERE pair = 'high_large') AS high_large, avg(value) FILTER (WHERE pair = 'high_super') AS high_super
 FROM long GROUP BY trial, metric"""),
     "analysis_report": _with(HISTORY_UNION, "SELECT * FROM analysed ORDER BY carrier, route, qidx, trial"),
+    "directed_analysis_report": _with(HISTORY_UNION, """,
+competing_directed AS (
+  SELECT u.*, orig || dest AS route, c.competitors
+  FROM unioned u JOIN (SELECT trial, orig, dest, qidx, count(DISTINCT carrier) AS competitors FROM unioned GROUP BY ALL) c
+    USING (trial, orig, dest, qidx)),
+directed_cuts AS (
+  SELECT trial, quantile_cont(competitors, [0.33, 0.66]) AS c, quantile_cont(seats, [0.25, 0.5, 0.75]) AS s
+  FROM competing_directed GROUP BY trial)
+SELECT trial, carrier, orig, dest, route, qidx, """ + label_of("qidx") + """ AS quarter_label, seats, pred, std, is_forecast,
+       competitors,
+       CASE WHEN competitors <= c[1] THEN 'Few' WHEN competitors <= c[2] THEN 'Gen' ELSE 'High' END AS competition_level,
+       CASE WHEN seats <= s[1] THEN 'tiny' WHEN seats <= s[2] THEN 'small' WHEN seats <= s[3] THEN 'large'
+            WHEN seats > s[3] THEN 'super' END AS market_size
+FROM competing_directed JOIN directed_cuts USING (trial)"""),
+    "compare_trials": _with(PANEL, """,
+back AS (SELECT *, year * 4 + quarter AS qidx FROM forecast_runs WHERE mode = 'backtest'),
+usable AS (SELECT * FROM back WHERE pred IS NOT NULL AND seats <> 0),
+shared AS (
+  SELECT carrier, orig, dest, qidx FROM usable GROUP BY ALL
+  HAVING count(DISTINCT run_id) = (SELECT count(DISTINCT run_id) FROM back)),
+judged AS (
+  SELECT u.*, p.seats AS naive FROM usable u JOIN shared USING (carrier, orig, dest, qidx)
+  JOIN panel p ON p.carrier = u.carrier AND p.orig = u.orig AND p.dest = u.dest AND p.qidx = u.qidx - 4
+  WHERE p.seats IS NOT NULL)
+SELECT run_id, trial, count(*) AS n, avg(abs(seats - pred)) AS mae, sqrt(avg((seats - pred) ** 2)) AS rmse,
+       avg(abs(seats - pred) / seats * 100) AS mape, avg(abs(seats - naive)) AS naive_mae,
+       CASE WHEN avg(abs(seats - naive)) <> 0 THEN 1 - avg(abs(seats - pred)) / avg(abs(seats - naive)) END AS skill
+FROM judged GROUP BY run_id, trial"""),
     "route_trend": _with(PANEL, """,
 req AS (
   SELECT request_id, upper(trim(regexp_replace(request_text, '[\\s\\p{Z}]+', ' ', 'g'))) AS t FROM trend_requests),

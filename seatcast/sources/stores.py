@@ -10,10 +10,11 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,10 +156,27 @@ class StageStore:
         return f"{self.root}/{stage}/{fingerprint}"
 
     def load(self, spark: SparkSession, stage: str, fingerprint: str) -> DataFrame | None:
-        path = self.path(stage, fingerprint)
-        records = read_if_there(spark, f"{path}/complete")
-        found = records.orderBy("folder").first() if records is not None else None
-        return spark.read.parquet(f"{path}/{found['folder']}").select(*found["columns"]) if found else None
+        found = self._record(spark, stage, fingerprint)
+        return spark.read.parquet(f"{self.path(stage, fingerprint)}/{found['folder']}").select(*found["columns"]) \
+            if found else None
+
+    def _record(self, spark: SparkSession, stage: str, fingerprint: str) -> Row | None:
+        records = read_if_there(spark, f"{self.path(stage, fingerprint)}/complete")
+        return records.orderBy("folder").first() if records is not None else None
+
+    def _complete(self, spark: SparkSession, stage: str, fingerprint: str, folder: str, columns: list[str]) -> None:
+        record = spark.createDataFrame([(folder, columns)], "folder string, columns array<string>")
+        record.coalesce(1).write.mode("append").parquet(f"{self.path(stage, fingerprint)}/complete")
+
+    def reuse_or_fill(self, spark: SparkSession, stage: str, fingerprint: str, fill: Callable[[str], object]) -> str:
+        """The folder of a stage of several files, such as a model; ``fill`` writes it if there is none."""
+        found = self._record(spark, stage, fingerprint)
+        folder = found["folder"] if found else f"data-{new_run_tag()}"
+        path = f"{self.path(stage, fingerprint)}/{folder}"
+        if not found:
+            fill(path)
+            self._complete(spark, stage, fingerprint, folder, [])
+        return path
 
     def save(self, df: DataFrame, stage: str, fingerprint: str, partition_by: str | None = None) -> DataFrame:
         spark, path, folder = df.sparkSession, self.path(stage, fingerprint), f"data-{new_run_tag()}"
@@ -166,8 +184,7 @@ class StageStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{path}/{folder}")
-        record = spark.createDataFrame([(folder, df.columns)], "folder string, columns array<string>")
-        record.coalesce(1).write.mode("append").parquet(f"{path}/complete")
+        self._complete(spark, stage, fingerprint, folder, df.columns)
         return spark.read.parquet(f"{path}/{folder}").select(*df.columns)
 
     def reuse_or_build(self, spark: SparkSession, stage: str, fingerprint: str, build,
