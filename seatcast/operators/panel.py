@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seatcast.functions import quarters
 from seatcast.session import broadcast_if_small
-from seatcast.sources.schemas import MARKET, ROW_KEY, SERIES
+from seatcast.sources.schemas import MARKET, ROW_KEY
 
 # Stand-in class for a carrier without a known class.
 UNKNOWN_CARRIER_CLASS = 0.05

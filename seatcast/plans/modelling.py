@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
