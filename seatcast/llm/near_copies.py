@@ -35,6 +35,9 @@ LONG_LIST_SHARE = 0.0001
 LARGEST_LIGHT = 64
 # Rows of three longs that may be broadcast.
 BROADCAST_LISTS = 2_000_000
+# Bytes of text, and hashes, that a task works on at a time.
+TEXT_BYTES = 1 << 20
+HASHES = 2_000_000
 
 # A bitmap of 64 bits per column with a bit set for each shingle: narrow enough to sit in every list entry.
 DIGEST = ["bits_0", "bits_1", "bits_2", "bits_3"]
@@ -54,10 +57,10 @@ def common_shingles(texts: DataFrame, share: float = COMMON_SHARE) -> np.ndarray
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=TEXT_BYTES):
             held += shingle_sets(part.column("text"))
             size += sum(len(s) for s in held[-part.num_rows:])
-            if size > 6_000_000:
+            if size > HASHES:
                 yield tally(held)
                 held, size = [], 0
         if held:
@@ -98,7 +101,7 @@ def _features(common: np.ndarray, percent: int):
     values = common[by_value]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=TEXT_BYTES):
             sets = shingle_sets(part.column("text"))
             sizes = np.array([len(s) for s in sets])
             low, high, tokens, sketches = [], [], [], []
@@ -198,7 +201,7 @@ def confirm(pairs: DataFrame, features: DataFrame, texts: DataFrame, percent: in
             yield batch.select(["a", "b"]).filter(pa.array([could_link(*r, percent) for r in rows], pa.bool_()))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text_a"):
+        for part in text_slices(batches, "text_a", TEXT_BYTES):
             found = []
             for a, b in zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b"))):
                 shared = len(np.intersect1d(a, b, assume_unique=True))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5  # words in a shingle
-CHUNK = 4 << 20  # bytes hashed at a time
+CHUNK = 1 << 18  # bytes hashed at a time
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
