@@ -35,6 +35,8 @@ LONG_LIST_SHARE = 0.0001
 LARGEST_LIGHT = 64
 # Rows of three longs that may be broadcast.
 BROADCAST_LISTS = 2_000_000
+# Shingles before a shared one that a list entry shows, to tell whether two sets share an earlier one.
+SHOWN_BEFORE = 8
 # Bytes of text, and hashes, that a task works on at a time.
 TEXT_BYTES = 1 << 20
 HASHES = 2_000_000
@@ -228,7 +230,8 @@ def _open_pairs(members: DataFrame, joined: DataFrame, features: DataFrame, perc
     documents of one component are never compared with each other.  Two bounds on the
     number of shared shingles apply inside the join: at the first one they share, no more
     can follow than either set has left, and a shingle whose bit the other set lacks is
-    not shared.
+    not shared.  Similar texts share many lists; a pair is left out where both sets show
+    the same earlier shingle, as that one's list has the pair too.
     """
     members = members.select("key", "doc", "size", "place").join(
         broadcast_checked(joined.withColumnRenamed("node", "doc")), "doc", "left")
@@ -237,8 +240,10 @@ def _open_pairs(members: DataFrame, joined: DataFrame, features: DataFrame, perc
              .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
              .filter("components > 1").drop("components"))
     mixed = broadcast_checked(stored(mixed, "mixed-lists"), BROADCAST_LISTS)
-    digests = features.select(F.col("doc_id").alias("doc"), *DIGEST)
-    members = stored(members.join(mixed, "key").join(digests, "doc"), "mixed-members")
+    sets = features.select(F.col("doc_id").alias("doc"), *DIGEST, "tokens")
+    before = F.slice("tokens", F.greatest(F.col("place") - SHOWN_BEFORE, F.lit(0)) + 1, F.least("place", F.lit(SHOWN_BEFORE)))
+    members = stored(members.join(mixed, "key").join(sets, "doc").withColumn("before", before).drop("tokens"),
+                     "mixed-members")
     strays = members.filter("component <> main").alias("a")
 
     def only(one: str, two: str):
@@ -250,7 +255,8 @@ def _open_pairs(members: DataFrame, joined: DataFrame, features: DataFrame, perc
     may_link = ((F.col("a.key") == F.col("b.key"))
                 & ((F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component")))
                 & enough(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-                & enough(F.col("a.size") - only("a", "b"), F.col("b.size") - only("b", "a")))
+                & enough(F.col("a.size") - only("a", "b"), F.col("b.size") - only("b", "a"))
+                & ~F.arrays_overlap("a.before", "b.before"))
     return strays.join(members.alias("b"), may_link).select(
         F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
 
