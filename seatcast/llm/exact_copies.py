@@ -87,9 +87,17 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = stored(exact_copies(docs).filter(~F.col("kept")).select("doc_id").distinct(), "dropped-copies")
-    return docs.join(broadcast_checked(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that stay, with all their columns.
+
+    Another text under the same doc_id is a document of its own; rows that repeat both are
+    kept or dropped together.
+    """
+    dropped = stored(exact_copies(docs).filter(~F.col("kept"))
+                     .select(F.col("doc_id").alias("dropped_id"), "text_sha256").distinct(), "dropped-copies")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = (F.col("doc.doc_id").eqNullSafe(F.col("dropped_id"))
+            & (F.sha2(F.coalesce("doc.text", F.lit("")), 256) == F.col("text_sha256")))
+    return rows.join(broadcast_checked(dropped), same, "left_anti").select("doc.*")
 
 
 def exact_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:

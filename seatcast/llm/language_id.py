@@ -115,12 +115,19 @@ def _gradients(net: ByteNet, windows: np.ndarray, wanted: np.ndarray) -> list[np
 def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> ByteNet | None:
     """Train on a hash sample of about ``max_rows`` rows that have a text and a ``lang``.
 
+    Every language gives up to an equal part of them, so a rare one is learned in a large
+    table too.
     Each sampled text gives four windows at hashed places, two of them short, so that the
     network also learns short texts.
     """
     usable = labelled.filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    share = min(1.0, max_rows / max(1, usable.count()))
-    sample = usable.filter(unit_hash("doc_id", F.lit("sample")) < share)
+    # One row per label.
+    counts = usable.groupBy("lang").count().toPandas()
+    if counts.empty:
+        return None
+    shares = F.create_map(*[F.lit(v) for lang, n in zip(counts["lang"], counts["count"])
+                            for v in (lang, min(1.0, max_rows / len(counts) / int(n)))])
+    sample = usable.filter(unit_hash("doc_id", F.lit("sample")) < shares[F.col("lang")])
     cuts = []
     for i, size in enumerate((WINDOW, WINDOW, WINDOW // 4, WINDOW // 10)):
         room = F.greatest(F.length("text") - size, F.lit(0)) + 1
@@ -188,10 +195,15 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
-    """Documents whose language is known with at least ``min_score``, with all their columns."""
+    """Documents whose language is known with at least ``min_score``, with all their columns.
+
+    If no row has a label to learn from, every document with a letter stays.
+    """
+    net = fit(docs.filter(~held_out()))
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     named = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    kept = identify(named, fit(docs.filter(~held_out()))).filter(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
+    kept = identify(named, net).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
     return kept.select("row.*")
 
 

@@ -14,6 +14,8 @@ from seatcast.llm.tables import read, stored
 EXACT_BITS = 8
 # Padded words whose rows number their batches together; a larger bucket is split by a hash.
 GROUP_TOKENS = 8_000_000
+# Letters that count as one more word in a text without white space.
+WORD_LETTERS = 16
 
 
 def bucket_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -54,19 +56,23 @@ def rounded_length(length):
     return (F.ceil(length / unit) * unit).cast("long")
 
 
-def pack_batches(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536) -> DataFrame:
+def pack_batches(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536,
+                 length: str | None = None) -> DataFrame:
     """Documents with the padded batch they go to.
 
-    A document's length is its number of white-space separated words (0 if null or
-    empty).  A batch holds rows of one bucket, padded to ``padded_length``, and at most
-    ``batch_tokens`` words with padding; a longer document is a batch of its own.
+    A document's length is the column ``length``, such as a tokenizer's count, with null
+    as 0.  Without one it is the number of white-space separated words, where a longer
+    word counts once for every ``WORD_LETTERS`` letters begun (0 if null or empty).  A batch holds rows of one bucket, padded to ``padded_length``, and at most
+    ``batch_tokens`` of length with padding; a longer document is a batch of its own.
+    Repeated rows go to different batches as far as their bucket has enough.
     Nothing is cut or dropped.  The result has the columns of ``docs`` and
     ``n_tokens``, ``padded_length``, ``batch_id`` (string) and ``batch_row`` (from 0),
     which replace input columns of those names.  Equal rows get places of their own; an
     empty table gives an empty result.
     """
-    words = F.regexp_count(F.coalesce("doc.text", F.lit("")), F.lit(r"\S+")).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("n_tokens", words)
+    words = F.regexp_count(F.coalesce("doc.text", F.lit("")), F.lit(rf"\S{{1,{WORD_LETTERS}}}"))
+    size = words if length is None else F.coalesce(F.col("doc")[length], F.lit(0))
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).withColumn("n_tokens", size.cast("long"))
     histogram = (stored(rows.groupBy(rounded_length(F.col("n_tokens")).alias("length")).count(), "lengths")
                  .orderBy("length").toPandas())
     bounds = bucket_bounds(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets)
@@ -81,14 +87,17 @@ def pack_batches(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536)
     place = F.xxhash64("doc.doc_id", "doc.text")
     rows = (rows.withColumn("padded_length", bucket).withColumn("place", place)
             .withColumn("group", F.pmod(F.col("place"), groups)))
-    number = F.row_number().over(Window.partitionBy("padded_length", "group").orderBy("place")) - 1
+    group = Window.partitionBy("padded_length", "group")
+    number = F.row_number().over(group.orderBy("place")) - 1
     capacity = F.greatest(F.floor(F.lit(batch_tokens) / F.greatest("padded_length", F.lit(1))), F.lit(1))
     added = ("n_tokens", "padded_length", "batch_id", "batch_row")
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added]
-    return (rows.withColumn("number", number)
+    # Neighbours are dealt to different batches, since equal rows are neighbours.
+    batches = F.ceil(F.count(F.lit(1)).over(group) / capacity)
+    return (rows.withColumn("number", number).withColumn("batches", batches)
             .select(*kept, "n_tokens", "padded_length",
-                    F.concat_ws("-", "padded_length", "group", F.floor(F.col("number") / capacity)).alias("batch_id"),
-                    (F.col("number") % capacity).cast("int").alias("batch_row")))
+                    F.concat_ws("-", "padded_length", "group", F.col("number") % F.col("batches")).alias("batch_id"),
+                    F.floor(F.col("number") / F.col("batches")).cast("int").alias("batch_row")))
 
 
 def length_buckets_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,8 @@ def test_exact_copies_keep_the_largest_id(spark):
 
 def test_exact_copies_of_empty_and_repeated_rows(spark):
     assert exact_copies.exact_copies(documents(spark, [])).count() == 0
+    kept = exact_copies.drop_copies(documents(spark, ["a", "a", "b", "a"], [1, 2, 1, None])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, "b"), (2, "a")]
     got = exact_copies.exact_copies(documents(spark, ["a", "a", "a"], [1, 1, None])).collect()
     assert sorted((r["doc_id"] or 0, r["keep_id"], r["kept"]) for r in got) == [(0, 1, False), (1, 1, True), (1, 1, True)]
 

@@ -78,6 +78,20 @@ def test_batches_hold_every_document_within_the_budget(spark, monkeypatch):
     assert length_buckets.pack_batches(documents(spark, [])).count() == 0
 
 
+def test_copies_of_a_document_are_in_different_batches(spark):
+    docs = documents(spark, [(i % 50, f"{'w ' * 20}{i % 50}", "s") for i in range(200)])
+    rows = length_buckets.pack_batches(docs, buckets=2, batch_tokens=210).collect()
+    assert len({(r["doc_id"], r["batch_id"]) for r in rows}) == len(rows) == 200
+
+
+def test_lengths_of_unbroken_texts_and_of_a_column(spark):
+    docs = documents(spark, [(1, "x" * 160, "s"), (2, "a b", "s"), (3, None, "s")])
+    assert {r["doc_id"]: r["n_tokens"] for r in length_buckets.pack_batches(docs).collect()} == {1: 10, 2: 2, 3: 0}
+    counted = docs.withColumn("n_tokens", F.when(F.col("doc_id") < 3, F.col("doc_id") * 7))
+    packed = length_buckets.pack_batches(counted, length="n_tokens")
+    assert {r["doc_id"]: r["n_tokens"] for r in packed.collect()} == {1: 7, 2: 14, 3: 0}
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     found = language_id.language_query(spark, small_dir)
     truth = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
@@ -99,4 +113,5 @@ def test_languages_of_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 62
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r["lang_pred"] for r in language_id.with_language(unlabelled).collect()} == {"und"}
+    assert language_id.keep_identified(unlabelled).count() == 62
     assert language_id.with_language(docs.limit(0)).count() == 0
