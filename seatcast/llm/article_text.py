@@ -24,13 +24,16 @@ def score_containers(found: list[Block]) -> dict[tuple[str, ...], float]:
     so the innermost container that holds most of the text wins.  An article or main tag
     says itself what it is and counts double.
     """
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
+    levels: dict[int, dict[tuple[str, ...], float]] = defaultdict(lambda: defaultdict(float))
     for block in found:
-        weight = float(max(len(block.text) - 2 * block.linked, 0))
-        for depth in range(len(block.path), 0, -1):
-            named = block.path[depth - 1].split(".")[0] in ("article", "main")
-            scores[block.path[:depth]] += weight * (2 if named else 1)
-            weight /= 2
+        levels[len(block.path)][block.path] += max(len(block.text) - 2 * block.linked, 0)
+    scores = {}
+    # Each container hands its sum on once, whatever the number of blocks inside.
+    for depth in range(max(levels, default=0), 0, -1):
+        for path, weight in levels[depth].items():
+            scores[path] = weight * (2 if path[-1].split(".")[0] in ("article", "main") else 1)
+            if depth > 1:
+                levels[depth - 1][path[:-1]] += weight / 2
     return scores
 
 
@@ -50,14 +53,13 @@ def whole_article(found: list[Block], best: tuple[str, ...]) -> tuple[str, ...]:
         return best[:outer + 1] if outer is not None and best[:outer + 1] in own else best[:inner + 1]
     if outer is not None:
         return best[:outer + 1]
-    taken = best
+    # The depths at which containers with text of their own leave the way to the best one.
+    leaves = {next((i for i, (a, b) in enumerate(zip(path, best)) if a != b), min(len(path), len(best))) for path in own}
+    taken = len(best)
     for depth in range(len(best) - 1, 0, -1):
-        around = best[:depth]
-        adds = around in own if tags[depth - 1] in (PAGE, "body") else any(
-            path[:depth] == around and path[:len(taken)] != taken for path in own)
-        if adds:
-            taken = around
-    return taken
+        if best[:depth] in own if tags[depth - 1] in (PAGE, "body") else any(depth <= at < taken for at in leaves):
+            taken = depth
+    return best[:taken]
 
 
 def votes(pages: DataFrame) -> DataFrame:

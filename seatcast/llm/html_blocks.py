@@ -6,9 +6,9 @@ import html
 import re
 from dataclasses import dataclass
 
-# A comment, a declaration or a tag; quoted attribute values may hold ">".
+# A comment, a declaration or a tag; quoted attribute values may hold "<" and ">".
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 RAW_TAGS = {"script", "style", "textarea", "noscript", "template", "iframe", "title", "xmp", "noembed"}
@@ -41,6 +41,10 @@ CLOSES = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
           "th": {"td", "th", "tr"}, "head": {"body"}}
 
 
+# Tags nested deeper than this are siblings, as browsers do it at 512.
+DEEPEST = 256
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
@@ -162,6 +166,8 @@ def blocks(page: str) -> list[Block]:
             for *_, around in open_tags:
                 if around:
                     around.cleared = True
+        if len(open_tags) == DEEPEST:
+            open_tags.pop()
         open_tags.append((tag, step, tag in BOILERPLATE_TAGS or (tag == "header" and not in_article), doubt))
     add(page[at:])
     end_block()

@@ -25,12 +25,16 @@ from seatcast.llm.tables import read, stored, text_slices, unit_hash
 
 KINDS = ("email", "ip", "card", "phone")
 # The checked formats; a match that fails its check is dropped and not searched again.
+# No match of an ip can start inside a run of digits, so long runs are read once.
 STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# The two sides of an e-mail address; the first is matched from the @ backwards.
+NAME = re.compile(r"[A-Za-z0-9._%+-]+")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
 # What may be of a kind in another notation.
 # A dot with a blank only after it ends a sentence, not a part of an e-mail address.
 LOOSE = {
@@ -62,11 +66,26 @@ def passes(kind: str, match: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match.split(".")))
     digits = re.sub(r"[^0-9]", "", match)
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
 
+def strict_spans(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the leftmost matches of a checked format, in time that grows with the text alone."""
+    if kind != "email":
+        yield from (m.span() for m in STRICT[kind].finditer(text))
+        return
+    free, at = 0, text.find("@")
+    while at >= 0:
+        name, domain = NAME.match(text[free:at][::-1]), DOMAIN.match(text, at)
+        free = at + 1
+        if name and domain:
+            yield at - name.end(), domain.end()
+            free = domain.end()
+        at = text.find("@", free)
+
+
 def valid(kind: str, text: str, start: int, end: int) -> bool:
     """Whether a looser spelling stands alone and passes its kind's check once written in the usual notation."""
     span = text[start:end]
@@ -106,8 +125,7 @@ def propose(text: str) -> list[dict]:
             continue
         if kind == "phone" and not re.search(r"[+(]|00", text):
             continue
-        strict = [m.span() for m in STRICT[kind].finditer(text) if passes(kind, m[0])] if (
-            kind != "email" or "@" in text) else []
+        strict = [(start, end) for start, end in strict_spans(kind, text) if passes(kind, text[start:end])]
         at = 0
         for start, end in (m.span() for m in LOOSE[kind].finditer(text)):
             while at < len(strict) and strict[at][1] <= start:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -172,3 +174,29 @@ STORY = "A long story. " * 20
 ])
 def test_article_keeps_text_beside_its_longest_part(page):
     assert article_text.article(blocks(page), []) == f"Title\n{STORY.strip()}"
+
+
+def test_checked_spans_equal_plain_search():
+    """Random strings of the characters that the formats are made of."""
+    rng = random.Random(5)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    for kind, letters in (("email", "ab.@_ -"), ("ip", "12.. ")):
+        for _ in range(4000):
+            text = "".join(rng.choices(letters, k=rng.randrange(30)))
+            expected = [m.span() for m in re.finditer(plain[kind], text)]
+            assert list(personal_data.strict_spans(kind, text)) == expected, text
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000 + "@b.cd", "7" * 1_000_000, "1." * 500_000, "a@" * 500_000, "+1 " + "(" * 1_000_000])
+def test_long_runs_take_seconds(text):
+    began = time.process_time()
+    spans = [s for s in personal_data.propose(text) if s["checked"] and s["kind"] == "email"]
+    assert len(spans) == text.endswith(".cd")
+    assert time.process_time() - began < 20
+
+
+@pytest.mark.parametrize("page", ["<div>a text" * 10_000, "<b" * 100_000, "<b x='" * 100_001, "<div><p>some words" * 5_000])
+def test_unclosed_tags_take_seconds(page):
+    began = time.process_time()
+    assert article_text.article(blocks(page), [])
+    assert time.process_time() - began < 20
