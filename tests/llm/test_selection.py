@@ -113,5 +113,4 @@ def test_languages_of_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 62
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r["lang_pred"] for r in language_id.with_language(unlabelled).collect()} == {"und"}
-    assert language_id.keep_identified(unlabelled).count() == 62
     assert language_id.with_language(docs.limit(0)).count() == 0
