@@ -8,6 +8,8 @@ one-row-per-trial cut table is broadcast back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,27 +27,31 @@ COMPETITION_PROBS = [0.33, 0.66]
 SEGMENT_METRICS = ["mae", "rmse", "mape", "pct_1", "pct_5", "pct_10", "pct_20", "avg_std"]
 
 
-def union_history(backtests: DataFrame, history: DataFrame) -> DataFrame:
+def union_history(backtests: DataFrame, history: DataFrame,
+                  steps: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Stack each trial's backtest forecasts on the seat history before its first target.
 
     ``backtests`` has trial, series, qidx, seats, pred, std; ``history`` has series,
     qidx, seats.  History is repeated once per trial: the trial list (one row per
     trial, a handful of rows) is gathered and attached as a literal array.
+
+    ``steps`` are done on the stacked rows.  They must treat each trial and quarter by itself,
+    as folding directions and counting competitors do.  History and forecasts of a trial share
+    no quarter, so history goes through the steps once, before it is repeated.
     """
     firsts = backtests.groupBy("trial").agg(F.min("qidx").alias("first_qidx")).collect()
     fc = backtests.filter(F.col("pred").isNotNull())
-    forecast_rows = fc.select("trial", *SERIES, F.col("qidx").cast("int").alias("qidx"), "seats", "pred", "std",
-                              F.lit(True).alias("is_forecast"))
+    forecast_rows = steps(fc.select("trial", *SERIES, F.col("qidx").cast("int").alias("qidx"), "seats", "pred", "std",
+                                    F.lit(True).alias("is_forecast")))
     if not firsts:
         return forecast_rows
     trials = F.array(*[F.struct(F.lit(r["trial"]).cast("int").alias("trial"),
                                 F.lit(r["first_qidx"]).cast("int").alias("first_qidx")) for r in firsts])
-    hist = history.select(*SERIES, "qidx", "seats", F.explode(trials).alias("_t")) \
-        .filter(F.col("qidx") < F.col("_t.first_qidx"))
-    hist_rows = hist.select(F.col("_t.trial").alias("trial"), *SERIES, F.col("qidx").cast("int").alias("qidx"),
-                            "seats", F.lit(None).cast("double").alias("pred"), F.lit(None).cast("double").alias("std"),
-                            F.lit(False).alias("is_forecast"))
-    return forecast_rows.unionByName(hist_rows)
+    once = steps(history.select(F.lit(0).alias("trial"), *SERIES, F.col("qidx").cast("int").alias("qidx"), "seats",
+                                F.lit(None).cast("double").alias("pred"), F.lit(None).cast("double").alias("std"),
+                                F.lit(False).alias("is_forecast"))).drop("trial")
+    hist_rows = once.select("*", F.explode(trials).alias("_t")).filter(F.col("qidx") < F.col("_t.first_qidx"))
+    return forecast_rows.unionByName(hist_rows.withColumn("trial", F.col("_t.trial")).drop("_t"))
 
 
 def with_route(rows: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.undirected_mean(ana.union_history(*_history(spark, data_dir)))
+    return ana.union_history(*_history(spark, data_dir), steps=ana.undirected_mean)
 
 
 def undirected_mean(spark: SparkSession, data_dir: str) -> DataFrame:
