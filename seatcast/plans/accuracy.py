@@ -91,7 +91,7 @@ def undirected_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undirected_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.undirected_sum(ana.union_history(*_history(spark, data_dir)))
+    return ana.union_history(*_history(spark, data_dir), steps=ana.undirected_sum)
 
 
 def route_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
