@@ -99,13 +99,13 @@ def size_class(rows: DataFrame, approximate: bool = False) -> DataFrame:
     return out.withColumn("market_size", label).drop("q_0", "q_1", "q_2")
 
 
-def classify_routes(folded: DataFrame, approximate: bool = False) -> DataFrame:
-    """Competitors, competition level, size class and quarter label on each folded route row.
+def classify_routes(counted: DataFrame, approximate: bool = False) -> DataFrame:
+    """Competition level, size class and quarter label on each row of ``route_competitors``.
 
-    The folded rows feed two quantile passes and the labelling, so they are written once
+    The rows feed two quantile passes and the labelling, so they are written once
     and read back rather than recomputed for each.
     """
-    rows = store_once(route_competitors(folded), "folded-routes")
+    rows = store_once(counted, "folded-routes")
     out = size_class(competition_class(rows, approximate), approximate)
     return out.withColumn("quarter_label", quarters.qidx_label("qidx"))
 

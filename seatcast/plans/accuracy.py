@@ -82,6 +82,11 @@ def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.union_history(*_history(spark, data_dir))
 
 
+def counted_routes(rows: DataFrame) -> DataFrame:
+    """Both directions of a route folded, with the number of carriers on it."""
+    return ana.route_competitors(ana.undirected_mean(rows))
+
+
 def _folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return ana.union_history(*_history(spark, data_dir), steps=ana.undirected_mean)
 
@@ -95,11 +100,11 @@ def undirected_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ana.route_competitors(_folded(spark, data_dir)).select(*ana.ROUTE_KEY, "competitors")
+    return ana.union_history(*_history(spark, data_dir), steps=counted_routes).select(*ana.ROUTE_KEY, "competitors")
 
 
 def competition_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ana.competition_class(ana.route_competitors(_folded(spark, data_dir)))
+    rows = ana.competition_class(ana.union_history(*_history(spark, data_dir), steps=counted_routes))
     return rows.select(*ana.ROUTE_KEY, "competitors", "competition_level")
 
 
@@ -118,8 +123,8 @@ ANALYSED_COLUMNS = [*ana.ROUTE_KEY, "quarter_label", "seats", "pred", "std", "is
 def classify_runs(runs: DataFrame, panel: DataFrame) -> DataFrame:
     """Backtest rows of forecast runs stacked on the seat history, folded and classified."""
     history = panel.select(*SERIES, "qidx", "seats")
-    folded = ana.undirected_mean(ana.union_history(backtest_rows(runs), history))
-    return ana.classify_routes(folded).select(*ANALYSED_COLUMNS)
+    counted = ana.union_history(backtest_rows(runs), history, steps=counted_routes)
+    return ana.classify_routes(counted).select(*ANALYSED_COLUMNS)
 
 
 def analysed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +159,9 @@ def directed_analysis_report(spark: SparkSession, data_dir: str, out_dir: str |
     """The analysis with both directions of a route kept apart; writes its rows and segment errors per trial."""
     out_dir = out_dir or work_dir(spark, "directed-analysis")
     runs = _runs(spark, data_dir)
-    rows = ana.union_history(*_history(spark, data_dir)).withColumn("route", codes.directed_route("orig", "dest"))
-    analysed = ana.classify_routes(rows).select(
+    counted = ana.union_history(*_history(spark, data_dir), steps=lambda rows: ana.route_competitors(
+        rows.withColumn("route", codes.directed_route("orig", "dest"))))
+    analysed = ana.classify_routes(counted).select(
         "trial", *SERIES, "route", "qidx", "quarter_label", "seats", "pred", "std", "is_forecast", "competitors",
         "competition_level", "market_size")
     write_analysis(analysed, runs, out_dir, stores.new_run_tag())
