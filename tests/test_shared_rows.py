@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from seatcast.models import features as mf
 from seatcast.models import forecaster as fm
 from seatcast.operators import windows as win
 
@@ -15,6 +16,10 @@ def _windows(spark):
     return win.training_windows(panel, b, SETTINGS)
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ensemble_members_share_training_rows(spark, monkeypatch):
     stored, store = [], fm.store_once
     monkeypatch.setattr(fm, "store_once", lambda df, name: stored.append(name) or store(df, name))
@@ -23,3 +28,7 @@ def test_ensemble_members_share_training_rows(spark, monkeypatch):
     assert stored.count("training-rows") == 1
     assert out.count() == windows.count() * SETTINGS.horizon
     assert out.filter("std > 0").count() > 0
+
+
+def test_features_are_plain_columns(spark):
+    assert "lambda" not in _plan(mf.horizon_rows(_windows(spark), SETTINGS))
