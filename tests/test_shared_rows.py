@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from seatcast.models import features as mf
 from seatcast.models import forecaster as fm
 from seatcast.operators import windows as win
+from seatcast.plans import modelling
 
 SETTINGS = win.WindowSettings(start_year=2000)
 
@@ -20,6 +23,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job", [modelling.checkpoint_resume])
+def test_staged_fits_read_stored_rows(spark, small_dir, monkeypatch, job):
+    def fit(rows, *args, **more):
+        assert "Window" not in _plan(rows)
+        raise Stopped
+
+    monkeypatch.setattr(modelling, "fit_stages", fit)
+    with pytest.raises(Stopped):
+        job(spark, small_dir)
+
+
 def test_ensemble_members_share_training_rows(spark, monkeypatch):
     stored, store = [], fm.store_once
     monkeypatch.setattr(fm, "store_once", lambda df, name: stored.append(name) or store(df, name))
