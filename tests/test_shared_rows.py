@@ -27,7 +27,7 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("job", [modelling.checkpoint_resume])
+@pytest.mark.parametrize("job", [modelling.checkpoint_resume, modelling.loss_curve])
 def test_staged_fits_read_stored_rows(spark, small_dir, monkeypatch, job):
     def fit(rows, *args, **more):
         assert "Window" not in _plan(rows)
