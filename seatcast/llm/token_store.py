@@ -9,7 +9,10 @@ finding its shard by ``doc_ids`` and decompressing its frame alone.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,9 +32,15 @@ from seatcast.llm.tables import broadcast_checked, read, stored, text_slices, un
 SAMPLE_TEXTS = 2_000
 SAMPLE_CHARS = 2_000
 DICTIONARY_BYTES = 64 << 10
-# Words whose ids a task remembers, and words given to the tokenizer at a time.
-REMEMBERED_WORDS = 200_000
+# Words and pieces of words whose ids a task remembers, and words given to the tokenizer at a time.
+REMEMBERED_UNITS = 500_000
 WORD_BATCH = 10_000
+# Printable ASCII and Latin-1 letters: each has one form and one small letter.
+PLAIN = "!-~À-ÖØ-öø-ÿ"
+PLAIN_LETTERS, PLAIN_DIGITS = "a-zß-öø-ÿ", "0-9"
+# A word, between ASCII white space, that holds any other character.
+ODD_WORD = re.compile(rf"(?<![^ \t-\r])[{PLAIN}]*+[^{PLAIN} \t-\r][^ \t-\r]*")
+SMALL_LETTERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 # Bytes of text encoded together, which make one shard.
 SHARD_BYTES = 1 << 20
 
@@ -39,39 +48,83 @@ STORE_SCHEMA = ("part int, shard int, dictionary string, n_ids long, doc_ids arr
                 "payload binary")
 
 
+def piece_pattern(definition: str) -> re.Pattern | None:
+    """The pattern by which a tokenizer cuts plain words, in small letters, into the pieces that it encodes.
+
+    None for a tokenizer that prepares words in another way.
+    """
+    parts = json.loads(definition)
+    steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if ((parts["normalizer"] or {}).get("normalizers") != SMALL_LETTERS or [s["type"] for s in steps] != ["Split", "ByteLevel"]
+            or steps[0]["behavior"] != "Removed" or not steps[0]["invert"] or "Regex" not in steps[0]["pattern"]
+            or steps[1]["add_prefix_space"] or steps[1]["use_regex"] or parts["model"].get("dropout")):
+        return None
+    pattern = steps[0]["pattern"]["Regex"].replace(r"\p{L}", PLAIN_LETTERS).replace(r"\p{N}", PLAIN_DIGITS)
+    return None if r"\p" in pattern or "(" in pattern else re.compile(pattern)
+
+
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts unit by unit, each distinct unit once.
 
-    Right for tokenizers that never join characters across ASCII white space and drop it.
+    A unit is a piece of plain text (letters without capitals, a digit, punctuation) or, after
+    a space, a whole word that the tokenizer has to prepare itself.  Many words occur once,
+    but few of their pieces do.  Right for tokenizers that never join characters across
+    ASCII white space and drop it.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.pattern = piece_pattern(definition)
+        self.added = [t["content"].lower() for t in json.loads(definition)["added_tokens"]]
+        self.model = self.tokenizer.model
+        if self.pattern:  # how the model's vocabulary writes each character
+            self.written = {ord(c): "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+                            for c in re.findall(f"[{PLAIN}]", "".join(map(chr, range(256))))}
+
+    def _units(self, data: bytes) -> list[str]:
+        text = data.decode()
+        small = text.lower()
+        if not self.pattern or any(content in small for content in self.added):
+            return [" " + word.decode() for word in data.split()]
+        units, at = [], 0
+        for odd in ODD_WORD.finditer(text):
+            units += self.pattern.findall(text[at:odd.start()].lower())
+            units.append(" " + odd.group())
+            at = odd.end()
+        return units + self.pattern.findall(text[at:].lower()) if at else self.pattern.findall(small)
+
+    def _learn(self, units: list[str]) -> None:
+        """Remember the ids of new units."""
+        words = [unit for unit in units if unit[0] == " "]
+        for at in range(0, len(words), WORD_BATCH):
+            part = words[at:at + WORD_BATCH]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w[1:] for w in part], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, dtype=self.width).tobytes()
+        letter = "H" if self.width == "<u2" else "I"
+        for unit in units:
+            if unit[0] != " ":
+                ids = [token.id for token in self.model.tokenize(unit.translate(self.written))]
+                self.known[unit] = struct.pack(f"<{len(ids)}{letter}", *ids)
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         """The ids of each UTF-8 text, and ``end_id`` after them."""
-        words = [text.split() for text in texts]
-        flat = np.empty(sum(map(len, words)), dtype=object)
-        flat[:] = [word for text in words for word in text]
+        units = [self._units(text) for text in texts]
+        flat = np.empty(sum(map(len, units)), dtype=object)
+        flat[:] = [unit for text in units for unit in text]
         codes, distinct = pd.factorize(flat)
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_UNITS:
             self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        for at in range(0, len(new), WORD_BATCH):
-            part = new[at:at + WORD_BATCH]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                                          add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype=self.width).tobytes()
-        pieces = [self.known[word] for word in distinct]
+        self._learn([unit for unit in distinct if unit not in self.known])
+        pieces = [self.known[unit] for unit in distinct]
         table = np.frombuffer(b"".join(pieces), dtype=self.width)
         lengths = np.array([len(p) for p in pieces], dtype=np.int64) // table.itemsize
         starts = np.cumsum(lengths) - lengths
         each = lengths[codes]
         ends = np.cumsum(each)
         ids = table[np.repeat(starts[codes] - (ends - each), each) + np.arange(int(each.sum()))]
-        bounds = np.append(0, ends)[np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64))]
+        bounds = np.append(0, ends)[np.append(0, np.cumsum([len(u) for u in units], dtype=np.int64))]
         end = np.array([end_id], dtype=self.width)
         return [np.concatenate([ids[a:b], end]) for a, b in zip(bounds[:-1], bounds[1:])]
 

@@ -39,6 +39,18 @@ def test_token_store_round_trip(spark, definition):
     assert token_store.describe_store(empty, dictionary, encoder.width).count() == 0
 
 
+def test_words_are_encoded_by_pieces_as_the_tokenizer_does(definition):
+    """Most of these invented words differ only in capitals and punctuation, so few pieces need the model."""
+    words = [f"{a}{b}{c}" for a in ("", "(", "'S") for b in ("Seat", "sEAT", "Été", "straße", "route's", "x1y22", "e\u0301t", "H\u0331a", "\u212A")
+             for c in ("", ".", "!?", "'ll", "_", "<|endoftext|>", "<|EndOfText|>", "²")]
+    encoder = token_store.WordEncoder(definition)
+    texts = [*words, " ".join(words), "\t".join(w for w in words if "<" not in w)]
+    got = encoder.encode([text.encode() for text in texts], 2)
+    plain = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in got] == [[*found.ids, 2] for found in plain]
+    assert 0 < sum(unit[0] != " " for unit in encoder.known) < len(words) / 4
+
+
 def plain_nearest(ids, vectors, query, count):
     gaps = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
     gaps[ids == ids[query]] = np.inf
