@@ -8,8 +8,10 @@ single shingles, that is by inverted lists.
 
 A list of k documents would give k * k pairs.  Each document is first compared with the
 list's smallest and largest id only, and the links found join most copies into
-components.  Then only pairs that no link has joined yet are compared, so no link that
-could join two components is missed.
+components.  Documents outside a list's main component are then compared with a few of
+its members, other ones in each list, since copies of one text need not link with each
+other.  At last only pairs that no link has joined yet are compared, so no link that could
+join two components is missed.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ LARGEST_LIGHT = 64
 BROADCAST_LISTS = 2_000_000
 # Shingles before a shared one that a list entry shows, to tell whether two sets share an earlier one.
 SHOWN_BEFORE = 8
+# Times that documents outside a list's main component meet a few of its members before all pairs are compared.
+MEETINGS = 2
 # Bytes of text, and hashes, that a task works on at a time.
 TEXT_BYTES = 1 << 20
 HASHES = 2_000_000
@@ -223,7 +227,31 @@ def confirm(pairs: DataFrame, features: DataFrame, texts: DataFrame, percent: in
                   .mapInArrow(linked, "a long, b long").distinct(), "confirmed-links")
 
 
-def _open_pairs(members: DataFrame, joined: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+def _mixed_members(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Entries of the lists that hold several components, with their own and the list's ``main`` one."""
+    members = members.select("key", "doc", "size", "place").join(
+        broadcast_checked(joined.withColumnRenamed("node", "doc")), "doc", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc"))
+    mixed = (members.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+             .filter("components > 1").drop("components"))
+    return members.join(broadcast_checked(stored(mixed, "mixed-lists"), BROADCAST_LISTS), "key")
+
+
+def _meetings(mixed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each document outside a list's main component with two members of that component.
+
+    The members differ from list to list and from turn to turn, so a document meets many
+    of them, and the number of pairs grows with the lists' entries only.
+    """
+    order = F.xxhash64("doc", "key", F.lit(turn))
+    chosen = mixed.filter("component = main").groupBy("key").agg(
+        F.min_by("doc", order).alias("least"), F.max_by("doc", order).alias("most"))
+    met = mixed.filter("component <> main").join(chosen, "key").select("doc", F.explode(F.array("least", "most")).alias("other"))
+    return met.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+
+
+def _open_pairs(mixed: DataFrame, features: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different components that share a list and may link.
 
     A list's documents outside its main component meet the list's other components, so
@@ -233,17 +261,9 @@ def _open_pairs(members: DataFrame, joined: DataFrame, features: DataFrame, perc
     not shared.  Similar texts share many lists; a pair is left out where both sets show
     the same earlier shingle, as that one's list has the pair too.
     """
-    members = members.select("key", "doc", "size", "place").join(
-        broadcast_checked(joined.withColumnRenamed("node", "doc")), "doc", "left")
-    members = members.withColumn("component", F.coalesce("component", "doc"))
-    mixed = (members.groupBy("key", "component").count().groupBy("key")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-             .filter("components > 1").drop("components"))
-    mixed = broadcast_checked(stored(mixed, "mixed-lists"), BROADCAST_LISTS)
     sets = features.select(F.col("doc_id").alias("doc"), *DIGEST, "tokens")
     before = F.slice("tokens", F.greatest(F.col("place") - SHOWN_BEFORE, F.lit(0)) + 1, F.least("place", F.lit(SHOWN_BEFORE)))
-    members = stored(members.join(mixed, "key").join(sets, "doc").withColumn("before", before).drop("tokens"),
-                     "mixed-members")
+    members = stored(mixed.join(sets, "doc").withColumn("before", before).drop("tokens"), "mixed-members")
     strays = members.filter("component <> main").alias("a")
 
     def only(one: str, two: str):
@@ -291,7 +311,12 @@ def near_copies(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     stars = members.select(F.explode(F.array("least", "most")).alias("a"), F.col("doc").alias("b")).filter("a <> b")
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     joined = components(confirm(stars, distinct, texts, percent))
-    late = confirm(_open_pairs(members, joined, distinct, percent), distinct, texts, percent)
+    for turn in range(MEETINGS):
+        late = confirm(_meetings(_mixed_members(members, joined), turn), distinct, texts, percent)
+        if not late.count():
+            break
+        joined = components(joined.toDF("a", "b").union(late))
+    late = confirm(_open_pairs(_mixed_members(members, joined), distinct, percent), distinct, texts, percent)
     if late.count():
         joined = components(joined.toDF("a", "b").union(late))
 

@@ -96,6 +96,27 @@ def test_near_copies_match_every_pair(spark, seed, monkeypatch):
     assert {r["doc_id"] for r in kept} == {i for i, _, g in plain_components(texts) if g == i}
 
 
+def test_compared_pairs_grow_with_the_group_not_its_square(spark, monkeypatch):
+    """Invented copies of one text: many differ too much from each other to link, yet all belong together."""
+    rng, compared, confirm = random.Random(5), [], near_copies.confirm
+    words = [f"w{i}" for i in range(5000)]
+    base, texts = rng.choices(words, k=170), []
+    for _ in range(400):
+        copy = list(base)
+        for at in rng.sample(range(170), rng.randint(1, 5)):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_copies, "confirm", counted)
+    got = near_copies.near_copies(documents(spark, texts))
+    assert sorted(map(tuple, got.collect())) == plain_components(texts)
+    assert max(compared) < 20 * len(texts), compared
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.near_copies(documents(spark, [])).count() == 0
 
