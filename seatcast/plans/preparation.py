@@ -171,7 +171,7 @@ class FittedState:
 def fit_state(p: Prepared, wide: DataFrame) -> FittedState:
     train = p.training_rows(wide)
     # The vocabulary is sorted and stored once; the category profile reads the stored codes.
-    vocabulary = feat.fit_vocabulary(p.perf_current)
+    vocabulary = feat.fit_vocabulary(wide)
     return FittedState(
         vocabulary=vocabulary,
         categories=feat.category_profile(vocabulary, train),
