@@ -75,7 +75,7 @@ def backtest_rows(runs: DataFrame) -> DataFrame:
 
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     p = Prepared(spark, data_dir)
-    return backtest_rows(p.tables.forecast_runs), p.panel.select(*SERIES, "qidx", "seats")
+    return backtest_rows(p.tables.forecast_runs), p.seats.select(*SERIES, "qidx", "seats")
 
 
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def classify_runs(runs: DataFrame, panel: DataFrame) -> DataFrame:
 
 def analysed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
-    return classify_runs(p.tables.forecast_runs, p.panel)
+    return classify_runs(p.tables.forecast_runs, p.seats)
 
 
 def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def directed_analysis_report(spark: SparkSession, data_dir: str, out_dir: str |
 def compare_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every backtest run on the forecasts that all of them made, against last year's seats."""
     p = Prepared(spark, data_dir)
-    year_before = p.panel.select(*SERIES, (F.col("qidx") + 4).alias("qidx"), F.col("seats").alias("naive"))
+    year_before = p.seats.select(*SERIES, (F.col("qidx") + 4).alias("qidx"), F.col("seats").alias("naive"))
     return fc.compare_runs(p.tables.forecast_runs, year_before)
 
 
@@ -181,7 +181,7 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "analysis")
     p = Prepared(spark, data_dir)
     runs = p.tables.forecast_runs
-    analysed = classify_runs(runs, p.panel)
+    analysed = classify_runs(runs, p.seats)
     run_tag = stores.new_run_tag()
     write_analysis(analysed, runs, out_dir, run_tag)
     rows = stores.read_per_trial(spark, f"{out_dir}/analysed_rows")

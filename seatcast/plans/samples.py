@@ -48,7 +48,7 @@ def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Prepared(spark, data_dir)
-    return win.fill_gaps(p.panel.select(*SERIES, "qidx", "seats"))
+    return win.fill_gaps(p.seats.select(*SERIES, "qidx", "seats"))
 
 
 def pad_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,4 +11,4 @@ from seatcast.streaming import route_trend as trend
 def route_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every stored route look-up request with the carrier's seat history on that route."""
     p = Prepared(spark, data_dir)
-    return trend.route_trend(p.tables.trend_requests, p.panel)
+    return trend.route_trend(p.tables.trend_requests, p.seats)
