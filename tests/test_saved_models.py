@@ -13,7 +13,8 @@ def test_scoring_with_a_saved_model_fits_nothing(spark, small_dir, tmp_path, mon
     def fit(*_):
         raise AssertionError("a fit was started")
 
-    monkeypatch.setattr(fm, "fit_gaussian", fit)
+    for name in ("fit_gaussian", "fit_rows"):
+        monkeypatch.setattr(fm, name, fit)
     given = modelling.score_windows(spark, small_dir, str(tmp_path / "trained"))
     assert sorted(map(tuple, given.collect())) == shared
     # Later jobs over the same files find the model that the first one left.
